@@ -71,5 +71,8 @@ def nonneg_weight(c: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round half away from zero at ``scale`` decimals, returned as double."""
-    return F.round(_col(c), scale).cast("double")
+    """Round half away from zero at ``scale`` decimals, returned as double.
+
+    The value first goes through decimal(38,10), so a binary sum or mean that lands a hair below
+    a half (3.2249999999999996 for 3.225) still rounds up as it would on paper."""
+    return F.round(_col(c).cast("decimal(38,10)"), scale).cast("double")
