@@ -72,6 +72,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "as_tuple"):  # Decimal
         return float(v)
+    if hasattr(v, "asDict"):  # struct values compare as field -> value, like DuckDB structs
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
