@@ -1,6 +1,7 @@
 """Reusable DataFrame operators."""
 
+from beanline.operators.maintenance import delete_keys, insert_if_absent, patch, upsert
 from beanline.operators.scan import previous_value, running_agg
 from beanline.operators.topk import latest_per_key
 
-__all__ = ["previous_value", "running_agg", "latest_per_key"]
+__all__ = ["delete_keys", "insert_if_absent", "latest_per_key", "patch", "previous_value", "running_agg", "upsert"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.functions import date_lit, local_date, round_half_up
+from beanline.operators import patch
 from beanline.sources import read_table
 
 # Defect weights of the 300 g green-bean sample, one per defect count column.
@@ -108,3 +109,12 @@ def build_grade_stock_stats(green_stock: DataFrame) -> DataFrame:
 def grade_stock_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, total and average stored weight of green lots per grade."""
     return build_grade_stock_stats(read_table(spark, base_dir, "green_stock"))
+
+
+GREEN_QC_PATCH_COLUMNS = ("isCompleted", "kelembapan", "waterActivity")
+
+
+def build_green_qc_patch(green_qc: DataFrame, patches: DataFrame) -> DataFrame:
+    """Green checks after a patch keyed by batchNumber; a null in the patch keeps the stored value."""
+    patched = patch(green_qc, patches, ["batchNumber"], GREEN_QC_PATCH_COLUMNS)
+    return patched.select("batchNumber", *GREEN_QC_PATCH_COLUMNS, "changed")

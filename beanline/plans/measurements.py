@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanline.functions import blank_to_null, strip_ws
-from beanline.operators import latest_per_key
-from beanline.sources import read_table
+from beanline.functions import blank_to_null, parse_weight_text, strip_ws
+from beanline.operators import latest_per_key, upsert
+from beanline.sources import read_table, write_snapshot
 
 WEIGHING_KEY = ["batchNumber", "stage", "bagNumber", "measurement_date"]
 # Processing types the facility runs (canonical names).
@@ -71,3 +71,25 @@ def build_processing_type_check(preprocessing: DataFrame) -> DataFrame:
 def processing_type_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preprocessing rows checked against the processing-type list, canonical name attached."""
     return build_processing_type_check(read_table(spark, base_dir, "preprocessing"))
+
+
+def build_weight_text_parse(weights_as_text: DataFrame) -> DataFrame:
+    """(id, w_text) -> (id, w_text, parsed): stage weights typed as text, read as numbers."""
+    return weights_as_text.select("id", "w_text", parse_weight_text(F.col("w_text")).alias("parsed"))
+
+
+def build_measurement_upsert(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Next measurement table after applying a change set of weighings on the weighing key; both
+    sides are first reduced to the latest entry per key."""
+    cols = [*WEIGHING_KEY, "id", "weight", "created_at"]
+    current = build_weighing_dedupe(target).select(*cols)
+    incoming = build_weighing_dedupe(changes).select(*cols)
+    return upsert(current, incoming, WEIGHING_KEY).select(*cols, "action")
+
+
+def write_measurement_upsert(next_table: DataFrame, path: str) -> dict:
+    """Write the next measurement table as a new snapshot and report inserted and updated keys."""
+    write_snapshot(next_table, path)
+    counts = {r["action"]: r["n"] for r in
+              next_table.sparkSession.read.parquet(path).groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {"path": path, "inserted": counts.get("inserted", 0), "updated": counts.get("updated", 0)}
