@@ -146,26 +146,23 @@ def is_drying(station: F.Column) -> F.Column:
 
 
 def build_stage_order_violations(stays: DataFrame) -> DataFrame:
-    s = stays.select("batchNumber", "station", "entered_at", "exited_at")
-    drying = s.where(is_drying(F.col("station")))
-    wet_closed = s.where((F.col("station") == WET_MILL) & F.col("exited_at").isNotNull()).select(
-        "batchNumber", F.col("exited_at").alias("w_exit"))
-    no_wet_exit = (drying.join(wet_closed, (drying["batchNumber"] == wet_closed["batchNumber"])
-                               & (wet_closed["w_exit"] <= drying["entered_at"]), "left_anti")
-                   .select("batchNumber", "station", "entered_at", F.lit("no wet mill exit").alias("rule")))
-    dry_mill = s.where(F.col("station") == DRY_MILL)
-    drying_closed = drying.where(F.col("exited_at").isNotNull()).select("batchNumber", F.col("exited_at").alias("d_exit"))
-    no_drying_exit = (dry_mill.join(drying_closed, (dry_mill["batchNumber"] == drying_closed["batchNumber"])
-                                    & (drying_closed["d_exit"] <= dry_mill["entered_at"]), "left_anti")
-                      .select("batchNumber", "station", "entered_at", F.lit("no drying exit").alias("rule")))
-    other = drying.select("batchNumber", F.col("station").alias("o_station"), F.col("entered_at").alias("o_in"),
-                          F.col("exited_at").alias("o_out"))
-    overlap = ((drying["batchNumber"] == other["batchNumber"]) & (drying["station"] != other["o_station"])
-               & (F.col("o_out").isNull() | (drying["entered_at"] < F.col("o_out")))
-               & (drying["exited_at"].isNull() | (F.col("o_in") < drying["exited_at"])))
-    two_areas = (drying.join(other, overlap, "left_semi")
-                 .select("batchNumber", "station", "entered_at", F.lit("two drying areas").alias("rule")))
-    return no_wet_exit.unionByName(no_drying_exit).unionByName(two_areas)
+    """One pass over the stays, one window per batch: the earliest wet-mill exit and the earliest
+    drying exit of the batch, and its drying stays (a handful per batch) for the overlap test."""
+    st = F.col("station")
+    per_batch = Window.partitionBy("batchNumber")
+    drying_stay = F.struct(F.col("station").alias("s"), F.col("entered_at").alias("i"), F.col("exited_at").alias("o"))
+    s = (stays.select("batchNumber", "station", "entered_at", "exited_at")
+         .withColumn("first_wet_exit", F.min(F.when(st == WET_MILL, F.col("exited_at"))).over(per_batch))
+         .withColumn("first_drying_exit", F.min(F.when(is_drying(st), F.col("exited_at"))).over(per_batch))
+         .withColumn("drying", F.collect_list(F.when(is_drying(st), drying_stay)).over(per_batch)))
+    entered, exited = F.col("entered_at"), F.col("exited_at")
+    overlaps = F.exists("drying", lambda b: (b["s"] != st) & (b["o"].isNull() | (entered < b["o"]))
+                        & (exited.isNull() | (b["i"] < exited)))
+    rules = F.array(
+        F.when(is_drying(st) & ~F.coalesce(F.col("first_wet_exit") <= entered, F.lit(False)), F.lit("no wet mill exit")),
+        F.when((st == DRY_MILL) & ~F.coalesce(F.col("first_drying_exit") <= entered, F.lit(False)), F.lit("no drying exit")),
+        F.when(is_drying(st) & overlaps, F.lit("two drying areas")))
+    return (s.select("batchNumber", "station", "entered_at", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")))
 
 
 def stage_order_violations(spark: SparkSession, base_dir: str) -> DataFrame:

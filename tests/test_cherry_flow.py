@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from beanline.plans import flow
 
-from conftest import data_root
+from facility_testing import data_root
 
 
 def _io(links):

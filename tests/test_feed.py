@@ -9,7 +9,7 @@ import tempfile
 from beanline.plans import feed, reference_sql
 from beanline.sources.tables import table_path
 
-from conftest import TABLES, assert_same, data_root, duck
+from facility_testing import TABLES, assert_same, data_root, duck
 
 
 def test_missing_source_contributes_nothing(spark):

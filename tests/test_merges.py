@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beanline.plans import merges
 from beanline.sources import SCHEMAS
 
-from conftest import data_root
+from facility_testing import data_root
 
 T = dt.datetime(2026, 3, 1, 2, 0, tzinfo=dt.timezone.utc)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beanline.plans import gates, ledger, receiving
 
-from conftest import data_root
+from facility_testing import data_root
 
 
 def _base():

@@ -8,7 +8,7 @@ import os
 from beanline.plans import reference_sql, sensors
 from beanline.sources import read_table
 
-from conftest import assert_same, data_root, duck
+from facility_testing import assert_same, data_root, duck
 
 
 def test_late_readings_with_tiny_id_buckets(spark):

@@ -12,7 +12,7 @@ from beanline.sources import read_table
 from beanline.streaming import gates as gate_stream
 from beanline.streaming import sensors as sensor_stream
 
-from conftest import data_root, rows_of_spark
+from facility_testing import data_root, rows_of_spark
 
 
 def _split_by_id(table_file: str, out_dir: str, parts: int) -> list[str]:
