@@ -200,16 +200,17 @@ def drying_area_load(spark: SparkSession, base_dir: str, as_of: str = "2026-06-3
 
 
 def build_previous_drying_area(stays: DataFrame) -> DataFrame:
-    drying = stays.where(is_drying(F.col("station"))).select("batchNumber", "station", "entered_at")
-    current = (drying.groupBy("batchNumber")
-               .agg(F.max_by(F.struct("station", "entered_at"), F.struct("entered_at", "station")).alias("cur"),
-                    F.countDistinct("station").alias("stations"))
-               .where(F.col("stations") >= 2)
-               .select("batchNumber", F.col("cur.station").alias("current_area"), F.col("cur.entered_at").alias("cur_in")))
-    before = (drying.join(current, "batchNumber")
-              .where((F.col("station") != F.col("current_area")) & (F.col("entered_at") <= F.col("cur_in")))
-              .groupBy("batchNumber").agg(F.max_by("station", F.struct("entered_at", "station")).alias("previous_area")))
-    return current.join(before, "batchNumber", "left").select("batchNumber", "current_area", "previous_area")
+    """One aggregation per batch: its drying stays (a handful) as (entered_at, station) pairs; the
+    greatest pair is the current area, the greatest earlier-or-equal pair at another station the
+    previous one."""
+    per_batch = (stays.where(is_drying(F.col("station")))
+                 .groupBy("batchNumber")
+                 .agg(F.collect_list(F.struct(F.col("entered_at").alias("i"), F.col("station").alias("s"))).alias("d"))
+                 .where(F.size(F.array_distinct(F.transform("d", lambda x: x["s"]))) >= 2)
+                 .withColumn("cur", F.array_max("d")))
+    before = F.filter("d", lambda x: (x["s"] != F.col("cur")["s"]) & (x["i"] <= F.col("cur")["i"]))
+    return per_batch.select("batchNumber", F.col("cur")["s"].alias("current_area"),
+                            F.array_max(before)["s"].alias("previous_area"))
 
 
 def previous_drying_area(spark: SparkSession, base_dir: str) -> DataFrame:
