@@ -38,3 +38,16 @@ def test_approximate_daily_traffic_is_close(spark):
             assert est == row.tags
         else:
             assert abs(est - row.tags) <= 0.05 * row.tags
+
+
+def test_previous_and_next_value_across_buckets(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from beanline.operators import next_value, previous_value
+    rows = [(k, i, (i * 37) % 11) for k in ("a", "b") for i in range(40)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, v INT").withColumn("bucket", F.floor(F.col("t") / 7))
+    got = next_value(previous_value(df, ["k"], "bucket", ["t"], "v", "prev"), ["k"], "bucket", ["t"], "v", "next")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.withColumn("prev", F.lag("v").over(w)).withColumn("next", F.lead("v").over(w))
+    cols = ["k", "t", "v", "prev", "next"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
