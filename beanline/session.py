@@ -29,9 +29,10 @@ def build_session(app_name: str = "beanline", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage or keep stream
-    progress write below it. Raises when the cluster names none."""
+    """The shared folder that jobs write intermediate tables and stream progress below: the one
+    named by ``spark.checkpoint.dir``, or one in the session's warehouse where none is named.
+    Driver and executors see both, which is not so for a machine's temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
     return root.rstrip("/")

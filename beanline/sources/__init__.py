@@ -1,6 +1,6 @@
 """Table schemas, readers and snapshot writers."""
 
 from beanline.sources.tables import SCHEMAS, read_table, read_table_stream
-from beanline.sources.sinks import write_snapshot
+from beanline.sources.sinks import intermediate_folder, write_intermediate, write_snapshot
 
-__all__ = ["SCHEMAS", "read_table", "read_table_stream", "write_snapshot"]
+__all__ = ["SCHEMAS", "read_table", "read_table_stream", "write_snapshot", "write_intermediate", "intermediate_folder"]
