@@ -2,11 +2,12 @@
 
 Every sentence of every text is compared. Two sets of ``a`` and ``b`` bigrams reach a coefficient of
 ``t`` only if neither is larger than ``(2 - t) / t`` times the other, so most sentences are put aside
-by their length alone, and most others because they hold no bigram of any template.
+by their length alone, and most others because too few of their words occur in any template.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,9 @@ def find_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPL
     known = [(name, _bigrams(text)) for name, text in sorted(templates)]
     sizes = [len(b) for _, b in known]
     shortest, longest = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-    anywhere = sorted({b for _, bigrams in known for b in bigrams})
+    # A near sentence shares at least so many bigrams with a template, which take one word more.
+    vocabulary = sorted({w for _, bigrams in known for b in bigrams for w in b.split()})
+    known_words = math.ceil(shortest) + 1
 
     def score(found: Column, name: str, bigrams: list[str]) -> Column:
         size, other = F.size(found), len(bigrams)
@@ -71,15 +74,17 @@ def find_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPL
         scores = F.array(*(score(found, name, bigrams) for name, bigrams in known))
         highest = lambda all_: F.array_max(F.transform(all_, lambda s: s["dice"]))
         first = computed_once(scores, lambda all_: F.filter(all_, lambda s: (s["dice"] >= least) & (s["dice"] == highest(all_))))
-        possible = F.size(found).between(shortest, longest) & F.exists(found, lambda b: b.isin(*anywhere))
-        return F.when(possible, F.slice(first, 1, 1))
+        return F.when(F.size(found).between(shortest, longest), F.slice(first, 1, 1))
+
+    def compare(words: Column) -> Column:
+        possible = F.size(F.filter(words, lambda w: w.isin(*vocabulary))) >= known_words
+        return F.when(possible, computed_once(_bigrams_of(words), nearest))
 
     # Words have a character each at least, so very short sentences need not be split into words.
     sentences = (docs.select("doc_id", F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "notice"))
                  .where(F.length("notice") > 2 * shortest))
     words = F.filter(F.split(F.lower("notice"), _BREAK), lambda w: w != "")
-    found = computed_once(computed_once(words, _bigrams_of), nearest)
-    return sentences.select("doc_id", "sentence", "notice", F.inline(found)).select("doc_id", "sentence", "notice", "licence", "dice")
+    return sentences.select("doc_id", "sentence", "notice", F.inline(computed_once(words, compare))).select("doc_id", "sentence", "notice", "licence", "dice")
 
 
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:

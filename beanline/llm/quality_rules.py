@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from beanline.llm.words import WORD, computed_once
 
-SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\x0c\r"
+SYMBOLS = "[#*$%&|<>]+"
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "was", "on", "by",
               "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein",
@@ -34,8 +33,9 @@ _POSITION_BITS = 26  # more words than a text of the largest size can hold
 def repeated_words(words: Column) -> Column:
     """Words that lie in a window of three words which occurs at least twice in the list.
 
-    Windows are sorted by hash, with their position in the low bits, so equal ones become
-    neighbours: linear memory and no pairs, also for a text that repeats one line throughout."""
+    Most texts repeat no window, which a count of the distinct hashes tells. In the others, windows
+    are sorted by hash, with their position in the low bits, so equal ones become neighbours: linear
+    memory and no pairs, also for a text that repeats one line throughout."""
     places = (1 << _POSITION_BITS) - 1
     at = lambda packed: packed.bitwiseAND(F.lit(places)).cast("int")
 
@@ -46,7 +46,7 @@ def repeated_words(words: Column) -> Column:
             computed_once(F.get(hashes, at(p)), lambda h: same(s, k - 1, h) | same(s, k + 1, h)), at(p))), lambda p: p.isNotNull())
         covered = lambda p: F.aggregate(F.transform(p, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - x, F.lit(3)))),
                                         F.lit(0), lambda total, n: total + n)
-        return computed_once(F.array_sort(packed), lambda s: computed_once(F.array_sort(repeated(s)), covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(computed_once(F.sort_array(packed), lambda s: computed_once(F.sort_array(repeated(s)), covered)))
 
     window = lambda w, i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
     hashes = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: window(w, i))
@@ -57,13 +57,13 @@ def measure_quality(docs: DataFrame, thresholds: dict[str, tuple[float | None, f
     """``doc_id``, counts, ratios and verdict of every row of ``docs`` (``doc_id``, ``text``; other
     columns are ignored). A null or empty text has no words, ratios of 0, and is not kept."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     split = docs.select("doc_id", text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"), lines.alias("_lines"))
     stops = F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS)))
     counted = split.select(
         "doc_id", F.size("_words").cast("bigint").alias("n_words"),
-        F.length(F.translate("_text", SPACES, "")).cast("bigint").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
+        (F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("_words")).cast("bigint").alias("n_repeat_words"),
         F.size("_lines").alias("n_lines"), stops.alias("n_stop_words"))
