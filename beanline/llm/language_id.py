@@ -201,9 +201,9 @@ def held_out() -> Column:
 def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The rows of ``docs`` whose language the model knows with a score of :data:`LEAST_SCORE`,
     with all their columns."""
-    columns = [c for c in docs.columns if c != "text"]
-    scored = predict_language(docs.withColumn("_whole", F.col("text")), model, [*columns, "_whole"])
-    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).withColumnRenamed("_whole", "text").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # so that no column name can clash
+    scored = predict_language(rows, model, ["row"])
+    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
