@@ -32,7 +32,7 @@ ANCHOR_WORDS = 7
 PREFIXES = (1, 3, 6)  # words of the beginnings that order suffixes, before the whole passage
 
 _TEXT = "doc_id BIGINT, text_key BIGINT, n_words BIGINT, sequence BINARY, kept_sha256 STRING, anchors ARRAY<BIGINT>"
-_SUFFIX = "doc_id BIGINT, text_key BIGINT, position INT, " + "".join(f"prefix{n} INT, " for n in PREFIXES) + "passage BIGINT"
+_SUFFIX = "doc_id BIGINT, place BIGINT, prefix BIGINT, passage BIGINT"  # place: text key and position
 _EMPTY_SHA = hashlib.sha256(b"").hexdigest()
 
 
@@ -67,15 +67,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffixes that may be repeated: their texts' passages with an anchor from ``anchors``."""
-    names = ["doc_id", "text_key", "position", *(f"prefix{n}" for n in PREFIXES), "passage"]
+    names = ["doc_id", "place", "prefix", "passage"]
     for batch in batches:
         marked, ids, keys = batch["anchors"], batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
         parts, size = [], 0
         for row, _, hashes in _texts(batch, "text"):
             at = np.flatnonzero(np.isin(_anchors(hashes), marked[row].values.to_numpy().view(np.uint64)))
-            prefixes = [(sequence_hashes(hashes, n)[at] >> np.uint64(33)).astype(np.int32) for n in PREFIXES]
-            parts.append([np.full(len(at), ids[row]), np.full(len(at), keys[row]), at.astype(np.int32), *prefixes,
-                          sequence_hashes(hashes, PASSAGE_WORDS)[at].view(np.int64)])
+            prefix = np.zeros(len(at), np.int64)
+            for n in PREFIXES:  # 21 bits each, shortest beginning first
+                prefix = (prefix << 21) + (sequence_hashes(hashes, n)[at] >> np.uint64(43)).astype(np.int64)
+            parts.append([np.full(len(at), ids[row]), (keys[row] << 31) + at, prefix, sequence_hashes(hashes, PASSAGE_WORDS)[at].view(np.int64)])
             size += len(at)
             if size > 200_000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=names)
@@ -98,7 +99,7 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners[0] = first
         node, first = passage[-1], owners[-1]
         later = ids > np.repeat(owners, np.diff(np.append(starts, len(ids))))
-        yield batch.select(["doc_id", "text_key", "position"]).filter(pa.array(later))
+        yield batch.select(["doc_id", "place"]).filter(pa.array(later))
 
 
 def _covered(positions: np.ndarray, n_words: int) -> np.ndarray:
@@ -137,19 +138,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = write_intermediate(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(_describe, _TEXT), "texts")
     long_ = texts.where((F.col("n_words") >= PASSAGE_WORDS) & F.col("doc_id").isNotNull())
     first = write_intermediate(long_.groupBy("sequence").agg(F.min("doc_id").alias("doc_id")), "sequences")
-    leading = long_.join(first, ["sequence", "doc_id"], "left_semi")
-    anchors = leading.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Copies have their first document's sequence, so an anchor they share with it alone does not count.
+    anchors = long_.select("doc_id", "text_key", F.xxhash64("sequence").alias("words"), F.explode("anchors").alias("anchor"))
+    shared = (anchors.groupBy("anchor").agg(F.min("words").alias("low"), F.max("words").alias("high"))
               .where("low < high").select("anchor"))
     shared = write_intermediate(shared, "anchors")
-    marked = anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
-    affected = write_intermediate(_keyed(docs).join(marked, ["doc_id", "text_key"]), "affected")
+    leading = long_.select("doc_id", "text_key", "sequence").join(first, ["sequence", "doc_id"], "left_semi").select("doc_id", "text_key").distinct()
+    marked = anchors.select("doc_id", "text_key", "anchor").join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
+    affected = write_intermediate(_keyed(docs).join(marked.join(leading, ["doc_id", "text_key"]), ["doc_id", "text_key"]), "affected")
 
-    order = [*(f"prefix{n}" for n in PREFIXES), "passage"]
     suffixes = write_intermediate(affected.mapInArrow(_suffixes, _SUFFIX), "suffixes")
-    repeats = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id")
-               .mapInArrow(_deep_nodes, "doc_id BIGINT, text_key BIGINT, position INT"))
-    found = repeats.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
+    repeats = (suffixes.repartitionByRange("prefix", "passage").sortWithinPartitions("prefix", "passage", "doc_id")
+               .mapInArrow(_deep_nodes, "doc_id BIGINT, place BIGINT"))
+    position = F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+    found = repeats.groupBy("doc_id", F.shiftright("place", 31).alias("text_key")).agg(F.collect_list(position).alias("positions"))
     cut = (affected.drop("anchors").dropDuplicates(["doc_id", "text_key"]).join(found, ["doc_id", "text_key"])
            .mapInArrow(_without, "doc_id BIGINT, text_key BIGINT, n_removed BIGINT, kept STRING")
            .select("doc_id", "text_key", "n_removed", F.sha2("kept", 256).alias("cut_sha256")))
