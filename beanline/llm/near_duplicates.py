@@ -62,7 +62,7 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 def _signature(minima: np.ndarray) -> np.ndarray:
     """The low bits of all minima, packed into 64-bit numbers."""
     each = 64 // KEPT_BITS
-    low = (minima & np.uint32((1 << KEPT_BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, each)
+    low = (minima & np.uint32((1 << KEPT_BITS) - 1)).astype(np.uint64).reshape(len(minima), _N // each, each)
     return np.bitwise_or.reduce(low << (np.arange(each, dtype=np.uint64) * np.uint64(KEPT_BITS)), axis=2)
 
 
