@@ -64,7 +64,7 @@ def parse_date_text(text: Column, order: str) -> Column:
             .when(s.rlike(_NAMED), named).when(s.rlike(_SERIAL), serial))
 
 
-NUMBER_KINDS = ("decimal_comma", "thousands", "rupiah", "minutes")
+NUMBER_KINDS = ("decimal_comma", "thousands", "rupiah", "minutes", "temperature")
 
 
 def parse_number_text(text: Column, kind: str) -> Column:
@@ -73,6 +73,7 @@ def parse_number_text(text: Column, kind: str) -> Column:
     * ``decimal_comma``: '1.234,5' or '12,5' (dots group thousands, comma is the decimal mark)
     * ``thousands``: '1,234.5' (commas group thousands)
     * ``rupiah``: 'Rp1.234,50' or 'Rp 1.234' (currency mark, then decimal_comma)
+    * ``temperature``: '195.5' or '195,5', also with a time behind it ('195.5 / 9:40')
     * ``minutes``: 'mm:ss' as minutes (12:30 is 12.5), or a plain number of minutes
     """
     s = F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -82,6 +83,8 @@ def parse_number_text(text: Column, kind: str) -> Column:
         return F.regexp_replace(s, ",", "").try_cast("double")
     if kind == "rupiah":
         return parse_number_text(F.regexp_replace(s, r"^(?i)rp\.?\s*", ""), "decimal_comma")
+    if kind == "temperature":
+        return F.regexp_replace(F.regexp_extract(s, r"^(\d+(?:[.,]\d+)?)(?![\d:.,])", 1), ",", ".").try_cast("double")
     if kind == "minutes":
         mmss = r"^(\d+):([0-5]\d)$"
         return (F.when(s.rlike(mmss), F.regexp_extract(s, mmss, 1).cast("double")

@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
-from beanline.operators.maintenance import delete_keys, insert_if_absent, patch, upsert
+from beanline.operators.maintenance import insert_if_absent, patch, upsert
 from beanline.operators.scan import next_value, previous_value, running_agg
 from beanline.operators.topk import latest_per_key
 
-__all__ = ["delete_keys", "insert_if_absent", "latest_per_key", "next_value", "patch", "previous_value", "running_agg", "upsert"]
+__all__ = ["insert_if_absent", "latest_per_key", "next_value", "patch", "previous_value", "running_agg", "upsert"]

@@ -37,8 +37,3 @@ def patch(target: DataFrame, patches: DataFrame, keys: Sequence[str], columns: S
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next table: the target plus the rows whose key it lacks."""
     return target.unionByName(rows.join(target.select(*keys), list(keys), "left_anti"), allowMissingColumns=True)
-
-
-def delete_keys(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Next table: the target without the rows whose key is in ``doomed``."""
-    return target.join(doomed.select(*keys), list(keys), "left_anti")

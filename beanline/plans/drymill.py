@@ -93,7 +93,7 @@ def build_storage_position_check(events: DataFrame) -> DataFrame:
     row_norm = F.when(row.isin(*WAREHOUSE_ROWS), row)
     col = F.col("warehouseColumn").cast("int")
     col_norm = F.when(col.between(*WAREHOUSE_COLUMNS), col)
-    row_given = blank_to_null("warehouseRow").isNotNull()
+    row_given = F.coalesce(F.col("warehouseRow") != "", F.lit(False))
     error = (F.when(row_given & row_norm.isNull(), "bad row")
              .when(col.isNotNull() & col_norm.isNull(), "bad column")
              .when(row_norm.isNull() != col_norm.isNull(), POSITION_PAIR_ERROR))

@@ -3,15 +3,12 @@ conflicting merge claims and the roll-up of each merge."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.functions import blank_to_null, nonneg_weight, strip_ws
 from beanline.plans.common import distinct_batches
-from beanline.session import checkpoint_root
-from beanline.sources import read_table
+from beanline.sources import read_table, write_intermediate
 
 
 def merge_members(batch_merges: DataFrame) -> DataFrame:
@@ -36,35 +33,30 @@ def lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_lineage_edges(read_table(spark, base_dir, "batch_merges"))
 
 
-def build_lineage_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+def build_lineage_closure(edges: DataFrame) -> DataFrame:
     """All (ancestor, descendant, shortest depth) pairs reachable over ``edges`` (parent, child).
 
     Breadth-first: each round extends only the pairs found in the previous round by one edge and
     keeps the pairs not seen before, so every pair is produced at its shortest depth. Each round's
-    result is checkpointed to the cluster's checkpoint folder, which keeps the plan from growing
-    with the number of rounds. Stops when a round finds nothing new (or after ``max_depth``)."""
-    spark = edges.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/lineage-{uuid.uuid4().hex}")
+    new pairs are written once, which keeps the plan from growing, and the rounds are joined at the
+    end. Stops when a round finds nothing new."""
     step = edges.select(F.col("parent").alias("mid"), F.col("child").alias("next")).distinct()
-    known = (edges.where(F.col("parent") != F.col("child"))
+    first = (edges.where(F.col("parent") != F.col("child"))
              .select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"))
-             .distinct().withColumn("depth", F.lit(1))).checkpoint()
-    frontier = known
+             .distinct().withColumn("depth", F.lit(1)))
+    frontier = known = write_intermediate(first, "lineage")
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while True:
         depth += 1
         reached = (frontier.join(step, frontier["descendant"] == step["mid"])
                    .select("ancestor", F.col("next").alias("descendant"))
                    .where(F.col("ancestor") != F.col("descendant")).distinct()
                    .join(known, ["ancestor", "descendant"], "left_anti")
-                   .withColumn("depth", F.lit(depth))).checkpoint()
-        if reached.isEmpty():
-            break
-        known = known.unionByName(reached).checkpoint()
-        frontier = reached
-    return known.select("ancestor", "descendant", F.col("depth").cast("int"))
+                   .withColumn("depth", F.lit(depth)))
+        frontier = write_intermediate(reached, "lineage")
+        if frontier.isEmpty():
+            return known.select("ancestor", "descendant", F.col("depth").cast("int"))
+        known = known.unionByName(frontier)
 
 
 def lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:

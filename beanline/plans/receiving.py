@@ -169,8 +169,7 @@ def handoff_code_check(spark: SparkSession, base_dir: str) -> DataFrame:
 # batch_id_parse
 
 # Batch ids: local receipt date, a day sequence of four or more digits, optional kind suffix.
-BATCH_ID_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{4,})(-MB|-RJ)?$"
-BATCH_KINDS = {"-MB": "merged", "-RJ": "rejects", "": "regular"}
+BATCH_ID_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{4,})(-MB|-RJ)?\z"
 
 
 def parse_batch_id(batch: F.Column) -> tuple[F.Column, F.Column, F.Column]:

@@ -1,7 +1,7 @@
 """Declared schemas of the facility extracts and their readers.
 
-Every table is read with its declared schema, never an inferred one, so a drifting file fails
-loudly instead of silently changing types. Tables are Parquet files named ``<table>.parquet``
+Every table is read with its declared schema, never an inferred one, so types cannot change
+silently; a column that a file lacks is read as nulls. Tables are Parquet files named ``<table>.parquet``
 under a base folder (a single file or a folder of part files both work).
 """
 
@@ -53,7 +53,6 @@ _DDL = {
 
 # Declared schemas as Spark DDL strings (accepted by readers and createDataFrame alike).
 SCHEMAS: dict[str, str] = dict(_DDL)
-DEFECT_COUNT_COLUMNS = _DEFECT_COUNTS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -63,22 +62,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``missing_ok`` a table that cannot be found or opened yields an empty frame of the same
-    schema instead of an error (used by the activity feed, where one broken source must not take
-    the whole feed down).
+    With ``missing_ok`` a table that cannot be found gives no rows instead of an error, and files
+    that turn out to be damaged are passed over (used by the activity feed, where one broken source
+    must not take the whole feed down). Spark logs each file that it passes over.
     """
     schema = SCHEMAS[name]
+    reader = spark.read.schema(schema)
+    if missing_ok:
+        reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
     try:
-        return spark.read.schema(schema).parquet(table_path(base_dir, name))
+        return reader.parquet(table_path(base_dir, name))
     except AnalysisException:
         if not missing_ok:
             raise
         return spark.createDataFrame([], schema)
-
-
-def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a stream of files with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))

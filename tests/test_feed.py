@@ -23,6 +23,17 @@ def test_missing_source_contributes_nothing(spark):
     assert "green_qc" not in sources and "receiving" in sources
 
 
+def test_damaged_source_contributes_nothing(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    partial = tempfile.mkdtemp(prefix="feed-")
+    for t in TABLES:
+        shutil.copyfile(table_path(base, t), table_path(partial, t))
+    with open(table_path(partial, "green_qc"), "wb") as f:  # deliberately corrupted
+        f.write(b"PAR1 this is no Parquet file")
+    sources = {r["source"] for r in feed.activity_feed(spark, partial).groupBy("source").count().collect()}
+    assert "green_qc" not in sources and len(sources) == 7
+
+
 def test_pages_tile_the_search(spark):
     base = os.path.join(data_root(), "sf0.01")
     first = feed.activity_feed_page(spark, base, q="WEIGHED", limit=30, offset=0).collect()

@@ -47,6 +47,17 @@ def test_reasons_and_roll_up(spark):
     assert flags["B"] and flags["E"] and not flags["A"] and flags["M6-MB"] is False
 
 
+def test_only_what_is_left_is_merged(spark):
+    rec = _receiving(spark, [("A", 100.0, "Arabica", "P1"), ("B", 50.0, "Arabica", "P1"), ("C", 10.0, "Arabica", "P1"), ("D", 5.0, "Arabica", "P1")])
+    bm = spark.createDataFrame([(1, "M1-MB", ["A", "B"], T), (2, "M2-MB", ["C", "D"], T)], SCHEMAS["batch_merges"])
+    prep = spark.createDataFrame([(1, "A", 30.0), (2, "A", 20.0), (3, "C", 12.0)], "id BIGINT, batchNumber STRING, weightProcessed DOUBLE")
+    merged = merges.build_merge_batches(rec, prep, spark.createDataFrame([], SCHEMAS["cherry_qc"]), bm)
+    out = {r.id: r for r in merged.collect()}
+    assert (out[1].status, out[1].weight, out[1].processed_weight) == ("merged", 100.0, 50.0)
+    assert (out[2].status, out[2].reason) == ("rejected", "nothing left of a member")
+    assert sorted(map(tuple, merges.merge_lineage(merged, bm).collect())) == [("A", "M1-MB"), ("B", "M1-MB")]
+
+
 def test_laws_on_tables(spark):
     base = os.path.join(data_root(), "sf0.01")
     df = merges.merge_batches(spark, base)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from beanline.functions.parsing import parse_number_text
 from beanline.plans.sheets import build_date_text_parse, build_number_text_parse
 
 D = dt.date
@@ -48,3 +49,8 @@ def test_date_layouts(spark, order, text, expected):
 def test_number_kinds(spark, kind, text, expected):
     df = spark.createDataFrame([(kind, text)], "kind STRING, text STRING")
     assert build_number_text_parse(df).collect()[0]["parsed"] == expected
+
+
+def test_temperatures(spark):
+    df = spark.createDataFrame([("195.5", 195.5), ("195,5", 195.5), ("201.5 9:40", 201.5), ("9:40", None), ("-", None)], "t STRING, e DOUBLE")
+    assert all(r.got == r.e for r in df.select("e", parse_number_text(df.t, "temperature").alias("got")).collect())
