@@ -40,8 +40,7 @@ def running_agg(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     upper = 0 if inclusive else -1
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.withColumn("__val", val).withColumn("__local", agg("__val").over(within))
-    # Bucket totals come from the windowed frame itself, so both branches share one shuffle of the
-    # input (the exchange is reused) instead of reading and shuffling it twice.
+    # The totals are one row per key and bucket; the input is read a second time to compute them.
     per_bucket = local.groupBy(*part).agg(agg("__val").alias("__bucket"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*part, agg("__bucket").over(earlier).alias("__carry"))

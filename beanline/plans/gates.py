@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions import local_date, round_half_up, tag, ts_lit
-from beanline.operators import running_agg
 from beanline.plans.common import distinct_batches
 from beanline.sources import read_table, write_snapshot
 
@@ -30,10 +29,6 @@ DRYING_PREFIX = "Drying"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _day_bucket(ts: str) -> F.Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY))
-
-
 # ---------------------------------------------------------------------------------------------
 # valid_scans
 
@@ -89,9 +84,11 @@ def build_scan_tag_resolution(scans: DataFrame, receiving: DataFrame) -> DataFra
     scan_rows = scans.select(
         "tag", F.col("created_at").alias("ts"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("batchNumber"),
         "id", "scanner", "created_at", F.lit(None).cast("struct<at:timestamp,batch:string>").alias("assignment"))
-    timeline = assigns.unionByName(scan_rows).withColumn("bucket", _day_bucket("ts"))
-    resolved = running_agg(timeline, ["tag"], "bucket", ["ts", "kind", "batchNumber", "id"], "assignment",
-                           "current", "max")
+    timeline = assigns.unionByName(scan_rows)
+    # A tag is read a few dozen times in its life; more data means more tags, not longer timelines.
+    so_far = (Window.partitionBy("tag").orderBy("ts", "kind", "batchNumber", "id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    resolved = timeline.withColumn("current", F.max("assignment").over(so_far))
     return (resolved.where(F.col("kind") == 1)
             .select("id", "tag", "scanner", "created_at", F.col("current.batch").alias("batchNumber")))
 
