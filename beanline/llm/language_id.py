@@ -24,7 +24,7 @@ STRETCH = 64  # bytes that the network reads in one go
 HIDDEN = 8
 STEPS, BATCH, RATE = 400, 256, 0.02
 LEAST_SCORE = 0.4  # documents below are rejected
-_AT_ONCE = 4096  # stretches side by side
+_AT_ONCE = 2048  # stretches side by side
 _SPACE = 32
 
 

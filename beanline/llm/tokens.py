@@ -16,7 +16,7 @@ import struct
 from tokenizers import Tokenizer
 
 # Words kept per worker. The limit only bounds memory: a word beyond it is encoded each time.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 LONGEST_REMEMBERED = 64
 
 # The split pattern of tokenizer files whose words can be encoded one by one.
