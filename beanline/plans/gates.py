@@ -26,7 +26,6 @@ WET_MILL_EXIT = "Wet_Mill_Exit"
 WET_MILL = "Wet Mill"
 DRY_MILL = "DryMill"
 DRYING_PREFIX = "Drying"
-_MICROS_PER_DAY = 86_400_000_000
 
 
 # ---------------------------------------------------------------------------------------------
