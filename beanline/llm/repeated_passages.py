@@ -87,19 +87,39 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read suffixes in order, by document id within a passage, and return those of each node that
-    do not belong to its first document."""
-    node, first = None, None
+    do not belong to its first document.
+
+    A node may begin in an earlier task or go on in a later one. So all suffixes of a task's first
+    node are returned with their passage as ``edge``, and so is the first document of its last node,
+    at place -1; :func:`_later_suffixes` judges them together."""
+    edge, node, first = None, None, None
     for batch in batches:
         if not len(batch):
             continue
         passage, ids = batch["passage"].to_numpy(), batch["doc_id"].to_numpy()
+        edge = passage[0] if edge is None else edge
         starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
         owners = ids[starts].copy()
         if passage[0] == node:
             owners[0] = first
         node, first = passage[-1], owners[-1]
-        later = ids > np.repeat(owners, np.diff(np.append(starts, len(ids))))
-        yield batch.select(["doc_id", "place"]).filter(pa.array(later))
+        at_edge = passage == edge
+        later = pa.array(at_edge | (ids > np.repeat(owners, np.diff(np.append(starts, len(ids))))))
+        edges = pa.array(passage, mask=~at_edge)
+        yield pa.RecordBatch.from_arrays([c.filter(later) for c in (batch["doc_id"], batch["place"], edges)], names=["doc_id", "place", "edge"])
+    if node != edge:
+        yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (first, -1, node)], names=["doc_id", "place", "edge"])
+
+
+def _later_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Suffixes whose passage also starts in a document with a smaller id. Ids belong to the order
+    that is cut into tasks, so a passage found in very many documents is shared among several."""
+    order = ["prefix", "passage", "doc_id"]
+    nodes = write_intermediate(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                               .mapInArrow(_deep_nodes, "doc_id BIGINT, place BIGINT, edge BIGINT"), "nodes")
+    owners = nodes.where("edge IS NOT NULL").groupBy("edge").agg(F.min("doc_id").alias("owner"))  # two for each task at most
+    return (nodes.where("edge IS NULL").select("doc_id", "place")
+            .union(nodes.join(owners, "edge").where("doc_id > owner AND place >= 0").select("doc_id", "place")))
 
 
 def _covered(positions: np.ndarray, n_words: int) -> np.ndarray:
@@ -148,8 +168,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     affected = write_intermediate(_keyed(docs).join(marked.join(leading, ["doc_id", "text_key"]), ["doc_id", "text_key"]), "affected")
 
     suffixes = write_intermediate(affected.mapInArrow(_suffixes, _SUFFIX), "suffixes")
-    repeats = (suffixes.repartitionByRange("prefix", "passage").sortWithinPartitions("prefix", "passage", "doc_id")
-               .mapInArrow(_deep_nodes, "doc_id BIGINT, place BIGINT"))
+    repeats = _later_suffixes(suffixes)
     position = F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
     found = repeats.groupBy("doc_id", F.shiftright("place", 31).alias("text_key")).agg(F.collect_list(position).alias("positions"))
     cut = (affected.drop("anchors").dropDuplicates(["doc_id", "text_key"]).join(found, ["doc_id", "text_key"])

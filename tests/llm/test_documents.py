@@ -94,6 +94,22 @@ def test_repeated_passages_match_plain_windows(docs, odd):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_shared_by_several_tasks(spark):
+    """One passage in 400 documents, others in two, one or none, over more tasks than passages."""
+    passages = [7] * 400 + [1, 1, 2, 8, 8, 9]
+    rows = [(int(d), i, p // 4, p) for i, (d, p) in enumerate(zip(RANDOM.integers(0, 300, len(passages)), passages))]
+    first = {p: min(d for d, _, _, q in rows if q == p) for p in set(passages)}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        suffixes = spark.createDataFrame(rows, "doc_id BIGINT, place BIGINT, prefix BIGINT, passage BIGINT")
+        found = repeated_passages._later_suffixes(suffixes).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, found)) == sorted((d, i) for d, i, _, p in rows if d > first[p])
+
+
 def test_quality_counts_match_plain_counts(docs, odd):
     for r in quality_rules.measure_quality(docs).collect():
         text = TEXTS[r.doc_id] or ""
