@@ -111,15 +111,30 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (first, -1, node)], names=["doc_id", "place", "edge"])
 
 
+def _after_first(first: dict[int, int]):
+    """Keep suffixes at an edge that do not belong to the ``first`` document of their passage."""
+    passages = np.array(sorted(first), np.int64)
+    owners = np.array([first[p] for p in passages.tolist()], np.int64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = owners[np.searchsorted(passages, batch["edge"].to_numpy())]
+            later = (batch["doc_id"].to_numpy() > owner) & (batch["place"].to_numpy() >= 0)
+            yield batch.select(["doc_id", "place"]).filter(pa.array(later))
+
+    return keep
+
+
 def _later_suffixes(suffixes: DataFrame) -> DataFrame:
     """Suffixes whose passage also starts in a document with a smaller id. Ids belong to the order
     that is cut into tasks, so a passage found in very many documents is shared among several."""
     order = ["prefix", "passage", "doc_id"]
     nodes = write_intermediate(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                                .mapInArrow(_deep_nodes, "doc_id BIGINT, place BIGINT, edge BIGINT"), "nodes")
-    owners = nodes.where("edge IS NOT NULL").groupBy("edge").agg(F.min("doc_id").alias("owner"))  # two for each task at most
+    edges = nodes.where("edge IS NOT NULL")
+    first = dict(edges.groupBy("edge").agg(F.min("doc_id")).collect())  # two for each task at most
     return (nodes.where("edge IS NULL").select("doc_id", "place")
-            .union(nodes.join(owners, "edge").where("doc_id > owner AND place >= 0").select("doc_id", "place")))
+            .union(edges.mapInArrow(_after_first(first), "doc_id BIGINT, place BIGINT")))
 
 
 def _covered(positions: np.ndarray, n_words: int) -> np.ndarray:
