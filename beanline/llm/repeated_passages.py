@@ -182,8 +182,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     marked = anchors.select("doc_id", "text_key", "anchor").join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
     affected = write_intermediate(_keyed(docs).join(marked.join(leading, ["doc_id", "text_key"]), ["doc_id", "text_key"]), "affected")
 
-    suffixes = write_intermediate(affected.mapInArrow(_suffixes, _SUFFIX), "suffixes")
-    repeats = _later_suffixes(suffixes)
+    repeats = _later_suffixes(affected.mapInArrow(_suffixes, _SUFFIX))
     position = F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
     found = repeats.groupBy("doc_id", F.shiftright("place", 31).alias("text_key")).agg(F.collect_list(position).alias("positions"))
     cut = (affected.drop("anchors").dropDuplicates(["doc_id", "text_key"]).join(found, ["doc_id", "text_key"])
