@@ -112,14 +112,16 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _after_first(first: dict[int, int]):
-    """Keep suffixes at an edge that do not belong to the ``first`` document of their passage."""
+    """Keep suffixes within a task, and those at an edge that do not belong to the ``first``
+    document of their passage."""
     passages = np.array(sorted(first), np.int64)
     owners = np.array([first[p] for p in passages.tolist()], np.int64)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner = owners[np.searchsorted(passages, batch["edge"].to_numpy())]
+            owner = owners.take(np.searchsorted(passages, batch["edge"].fill_null(0).to_numpy()), mode="clip")
             later = (batch["doc_id"].to_numpy() > owner) & (batch["place"].to_numpy() >= 0)
+            later |= batch["edge"].is_null().to_numpy(zero_copy_only=False)
             yield batch.select(["doc_id", "place"]).filter(pa.array(later))
 
     return keep
@@ -131,10 +133,8 @@ def _later_suffixes(suffixes: DataFrame) -> DataFrame:
     order = ["prefix", "passage", "doc_id"]
     nodes = write_intermediate(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                                .mapInArrow(_deep_nodes, "doc_id BIGINT, place BIGINT, edge BIGINT"), "nodes")
-    edges = nodes.where("edge IS NOT NULL")
-    first = dict(edges.groupBy("edge").agg(F.min("doc_id")).collect())  # two for each task at most
-    return (nodes.where("edge IS NULL").select("doc_id", "place")
-            .union(edges.mapInArrow(_after_first(first), "doc_id BIGINT, place BIGINT")))
+    first = dict(nodes.where("edge IS NOT NULL").groupBy("edge").agg(F.min("doc_id")).collect())  # two for each task at most
+    return nodes.mapInArrow(_after_first(first), "doc_id BIGINT, place BIGINT") if first else nodes.select("doc_id", "place")
 
 
 def _covered(positions: np.ndarray, n_words: int) -> np.ndarray:
