@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beanline.plans.sensors import hourly_stats, validation_reason
+from beanline.plans.sensors import build_sensor_window_stats, validation_reason
 from beanline.sources.tables import SCHEMAS
 
 # Readings may arrive up to three days after they were taken; the horizon keeps a margin above it.
@@ -60,12 +60,44 @@ def start_ingest(spark: SparkSession, paths: IngestPaths, available_now: bool =
     return queries
 
 
-def start_hourly_stats(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, horizon: str = LATE_HORIZON) -> StreamingQuery:
-    """Hourly statistics per device over event time, appended once a window can no longer change
-    (the watermark has passed its end)."""
-    valid = (checked_readings(spark, source, max_files_per_trigger, horizon)
-             .where(F.col("reason").isNull()).drop("reason"))
-    return (hourly_stats(valid).writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+@dataclass
+class StatsPaths:
+    source: str       # folder the readings arrive in
+    log: str          # readings by micro-batch and day
+    stats: str        # recomputed windows by micro-batch
+    checkpoint: str
+
+
+def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
+    """Current statistics: for every device and hour, the row of the newest micro-batch with it."""
+    written = spark.read.parquet(stats_path)
+    row = F.struct(*[c for c in written.columns if c != "micro_batch"])
+    return written.groupBy("device_id", "window_start").agg(F.max_by(row, "micro_batch").alias("row")).select("row.*")
+
+
+def start_hourly_stats(spark: SparkSession, paths: StatsPaths, max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the hourly statistics per device up to date with every reading, however late it comes.
+
+    Each micro-batch logs its readings and computes anew the hours that it touched, from the logged
+    readings of those days. A micro-batch that is repeated after a failure appends the same rows
+    again: readings count once per id, and of equal windows one is read."""
+    reader = spark.readStream.schema(SCHEMAS["sensor_readings"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    hour = F.floor(F.unix_seconds("recorded_at") / 3600)
+
+    def recompute(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where("recorded_at IS NOT NULL").withColumn("day", F.floor(hour / 24).cast("int"))
+        dated.write.mode("append").partitionBy("day").parquet(f"{paths.log}/micro_batch={batch_id}")
+        log = spark.read.schema(f"{SCHEMAS['sensor_readings']}, day INT, micro_batch BIGINT").parquet(paths.log)
+        arrived = log.where(F.col("micro_batch") == batch_id)
+        days = [r.day for r in arrived.select("day").distinct().collect()]  # so that other days are not read
+        touched = arrived.select(F.col("device_id").alias("touched_device"), hour.alias("touched_hour")).distinct()
+        same = F.col("device_id").eqNullSafe(F.col("touched_device")) & (hour == F.col("touched_hour"))
+        history = log.where(F.col("day").isin(days) & (F.col("micro_batch") <= batch_id)).join(touched, same, "left_semi")
+        build_sensor_window_stats(history).write.mode("append").parquet(f"{paths.stats}/micro_batch={batch_id}")
+
+    writer = reader.parquet(paths.source).writeStream.foreachBatch(recompute).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

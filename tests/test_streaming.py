@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -52,6 +53,23 @@ def test_sensor_ingest_matches_batch_and_survives_restart(spark):
     assert rows_of_spark(quarantine) == rows_of_spark(batch.where("not valid").drop("valid"))
 
 
+def test_hourly_stats_stream_matches_batch_with_very_late_readings(spark):
+    """The oldest file arrives last, after a restart, and one file is delivered twice."""
+    work = tempfile.mkdtemp(prefix="hours-")
+    staged, source = os.path.join(work, "staged"), os.path.join(work, "source")
+    os.makedirs(staged)
+    os.makedirs(source)
+    files = _split_by_id(os.path.join(_base(), "sensor_readings.parquet"), staged, 4)
+    shutil.copy(files[2], os.path.join(staged, "again.parquet"))
+    paths = sensor_stream.StatsPaths(source, os.path.join(work, "log"), os.path.join(work, "stats"), os.path.join(work, "ckpt"))
+    for part in (files[1:], [os.path.join(staged, "again.parquet"), files[0]]):
+        for f in part:
+            os.replace(f, os.path.join(source, os.path.basename(f)))
+        sensor_stream.start_hourly_stats(spark, paths, max_files_per_trigger=2).awaitTermination()
+    streamed = sensor_stream.read_hourly_stats(spark, paths.stats)
+    assert rows_of_spark(streamed) == rows_of_spark(sensors.sensor_window_stats(spark, _base()))
+
+
 def test_gate_stays_stream_matches_batch(spark):
     work = tempfile.mkdtemp(prefix="stays-")
     source = os.path.join(work, "source")
