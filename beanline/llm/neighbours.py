@@ -185,21 +185,27 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> Data
         both = pairs.join(units, "neighbour").join(asked, "query").select("query", "neighbour", "asked", "unit")
         return both.mapInArrow(_scores, "query BIGINT, neighbour BIGINT, score DOUBLE").withColumn("expanded", F.lit(False))
 
+    def ranked(rows: DataFrame) -> DataFrame:
+        """The nearest nodes of each search, and which of them are ``due`` to be expanded next."""
+        order = [F.desc("score"), F.col("neighbour")]
+        waiting = F.row_number().over(Window.partitionBy("query", "expanded").orderBy(*order))
+        nearest = rows.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
+        return nearest.where(F.col("rank") <= SEARCH_WIDTH).withColumn("due", ~F.col("expanded") & (waiting <= EXPANDED))
+
     links = write_intermediate(_both_ways(graph).toDF("node", "next"), "links")
-    found = write_intermediate(scored(queries.select("query", F.col("query").alias("neighbour"))), "search")
+    found = write_intermediate(ranked(scored(queries.select("query", F.col("query").alias("neighbour")))), "search")
+    best = F.col("rank") <= 4 * NEAREST
     for _ in range(MOST_STEPS):
-        chosen = write_intermediate(_best(found.where("NOT expanded"), ["query"], EXPANDED), "expanding")
-        reached = chosen.join(links, F.col("neighbour") == F.col("node")).select("query", F.col("next").alias("neighbour")).distinct()
-        new = scored(reached.join(found, ["query", "neighbour"], "left_anti"))
-        done = found.join(chosen.select("query", "neighbour", F.lit(True).alias("now")), ["query", "neighbour"], "left")
-        done = done.select("query", "neighbour", "score", (F.col("expanded") | F.col("now").isNotNull()).alias("expanded"))
-        found = write_intermediate(_best(done.union(new), ["query"], SEARCH_WIDTH), "search")
-        # A search ends when its nearest results have all been expanded.
-        if _best(found, ["query"], 4 * NEAREST).where("NOT expanded").isEmpty():
+        if found.where(best & F.col("due")).isEmpty():  # the nearest results have all been expanded
             break
+        reached = (found.where("due").join(links, F.col("neighbour") == F.col("node"))
+                   .select("query", F.col("next").alias("neighbour")).distinct())
+        new = scored(reached.join(found, ["query", "neighbour"], "left_anti"))
+        done = found.select("query", "neighbour", "score", (F.col("expanded") | F.col("due")).alias("expanded"))
+        found = write_intermediate(ranked(done.union(new)), "search")
     # Candidates were compared in half precision; the best are scored on the vectors themselves.
     vector = nodes.select("node", "embedding")
-    first = _best(found, ["query"], 4 * NEAREST).join(vector, F.col("neighbour") == F.col("node")).drop("node").withColumnRenamed("embedding", "_found")
+    first = found.where(best).join(vector, F.col("neighbour") == F.col("node")).drop("node").withColumnRenamed("embedding", "_found")
     return (first.join(vector, F.col("query") == F.col("node"))
             .select("query", "neighbour", _cosine(F.col("embedding"), F.col("_found")).alias("score")))
 
