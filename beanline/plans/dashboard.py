@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beanline.functions import coffee_type, local_date, nonneg_weight, round_half_up, to_instant, ts_lit
+from beanline.functions import blank_to_null, coffee_type, local_date, nonneg_weight, round_half_up, to_instant, ts_lit
 from beanline.functions.core import LOCAL_OFFSET_HOURS
 from beanline.plans.common import batch_price, distinct_batches, typed_batches
 from beanline.sources import read_table
@@ -161,6 +161,89 @@ def running_price_average(spark: SparkSession, base_dir: str, month: str = "2026
                                        read_table(spark, base_dir, "cherry_qc"), month)
 
 
+RUNNING_METRICS = ("cherry_cost", "processed_weight", "produced_weight")
+
+
+def build_dashboard_running_series(receiving: DataFrame, cherry_qc: DataFrame, preprocessing: DataFrame,
+                                   green_stock: DataFrame, month: str) -> DataFrame:
+    _, m_end, p_start, _ = _month_bounds(month)
+    lo, hi = _local_day_bounds(p_start, m_end)
+
+    def in_months(df: DataFrame, ts: str) -> DataFrame:
+        return df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))).withColumn("day", local_date(ts))
+
+    def amounts(df: DataFrame, metric: str, kind: str, amount: F.Column) -> DataFrame:
+        """Daily sums of one metric; the other metrics' columns stay null."""
+        return (df.groupBy(F.col(kind).alias("type"), "day").agg(F.sum(amount).alias("amount"))
+                .select("type", "day", *[(F.col("amount") if m == metric else F.lit(None).cast("double")).alias(m)
+                                         for m in RUNNING_METRICS]))
+
+    bought = typed_batches(in_months(receiving, "receivingDate")).drop("price").join(batch_price(cherry_qc), "batchNumber")
+    cost = amounts(bought, "cherry_cost", "ctype",
+                   nonneg_weight("weight") * F.col("price"))
+    cherries = (typed_batches(receiving.where(~F.col("merged") & (F.col("commodityType") == "Cherry")))
+                .where((F.col("weight") > 0) & (F.col("totalBags") > 0))
+                .select("batchNumber", "ctype", "weight", "totalBags"))
+    bags = in_months(preprocessing, "processingDate").where(F.col("bagsProcessed") > 0)
+    processed = amounts(bags.select("batchNumber", "day", "bagsProcessed").join(cherries, "batchNumber"),
+                        "processed_weight", "ctype", F.col("bagsProcessed") * F.col("weight") / F.col("totalBags"))
+    lots = in_months(green_stock, "storedDate").withColumn("ctype", coffee_type("type"))
+    produced = amounts(lots.where(F.col("ctype").isin(*COFFEE_TYPES)), "produced_weight", "ctype", F.col("weight"))
+
+    daily = (cost.union(processed).union(produced).groupBy("type", "day")
+             .agg(*[F.sum(m).alias(m) for m in RUNNING_METRICS]))
+    running = _running_by_day(daily, month, {f"cum_{m}": m for m in RUNNING_METRICS})
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"cum_{m}").cast("double").alias("current"),
+                                        F.col(f"cum_{m}_prev").cast("double").alias("previous"))
+                               for m in RUNNING_METRICS]))
+    return (running.select("type", "day", F.col("day_of_month").cast("int").alias("day_of_month"), each.alias("r"))
+            .select("r.metric", "type", "day", "day_of_month", F.col("r.current").alias("cum_current"),
+                    F.col("r.previous").alias("cum_previous")))
+
+
+def dashboard_running_series(spark: SparkSession, base_dir: str, month: str = "2026-03-01") -> DataFrame:
+    """Daily running cherry cost, processed weight and stored green-bean weight per coffee type for a
+    month beside the previous month. Processed weight is the share of a batch's bags that was
+    processed; merged batches are left out, since their members count already."""
+    return build_dashboard_running_series(
+        read_table(spark, base_dir, "receiving"), read_table(spark, base_dir, "cherry_qc"),
+        read_table(spark, base_dir, "preprocessing"), read_table(spark, base_dir, "green_stock"), month)
+
+
+# ---------------------------------------------------------------------------------------------
+# cumulative_achievement
+
+
+def build_cumulative_achievement(target_metrics: DataFrame, green_stock: DataFrame, start: str, end: str) -> DataFrame:
+    first, last = F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))
+
+    def referenced(df: DataFrame) -> DataFrame:
+        return df.withColumn("referenceNumber", F.upper(blank_to_null("referenceNumber"))).where("referenceNumber IS NOT NULL")
+
+    targets = (referenced(target_metrics)
+               .where((F.col("metric") == "Total Weight Produced") & F.col("startDate").between(first, last))
+               .groupBy("referenceNumber").agg(F.sum(F.coalesce("targetValue", F.lit(0.0))).alias("target")))
+    # Weight stored outside the period counts for nothing, but its reference is known.
+    day = local_date("storedDate")
+    daily = (referenced(green_stock).groupBy("referenceNumber", F.when(day.between(first, last), day).alias("day"))
+             .agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("stored")))
+    days = (targets.join(daily.select("referenceNumber"), "referenceNumber", "left_semi")
+            .withColumn("day", F.explode(F.sequence(first, last))))
+    so_far = Window.partitionBy("referenceNumber").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    achieved = F.sum(F.coalesce("stored", F.lit(0.0))).over(so_far)
+    return (days.join(daily, ["referenceNumber", "day"], "left").withColumn("achieved", achieved)
+            .select("referenceNumber", "day", "achieved",
+                    F.when(F.col("target") != 0, round_half_up(F.lit(100.0) * F.col("achieved") / F.col("target"), 2))
+                    .otherwise(F.lit(0.0)).alias("achievement_pct")))
+
+
+def cumulative_achievement(spark: SparkSession, base_dir: str, start: str = "2026-01-01",
+                           end: str = "2026-06-30") -> DataFrame:
+    """Running percentage of each reference number's production target reached, for every day of a period."""
+    metrics = read_table(spark, base_dir, "facility").where("target_metrics IS NOT NULL").select("target_metrics.*")
+    return build_cumulative_achievement(metrics, read_table(spark, base_dir, "green_stock"), start, end)
+
+
 # ---------------------------------------------------------------------------------------------
 # farmer_kpis and farmer_contribution
 

@@ -3,7 +3,7 @@ conflicting merge claims and the roll-up of each merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions import blank_to_null, nonneg_weight, strip_ws
@@ -134,3 +134,31 @@ def build_merge_rollup(batch_merges: DataFrame, receiving: DataFrame) -> DataFra
 def merge_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roll-up of each merge: members, weight, date span, farmer names and dominant farmer."""
     return build_merge_rollup(read_table(spark, base_dir, "batch_merges"), read_table(spark, base_dir, "receiving"))
+
+
+def build_lot_provenance(green_stock: DataFrame, edges: DataFrame, closure: DataFrame, receiving: DataFrame) -> DataFrame:
+    merged = edges.select(F.col("child").alias("parentBatchNumber")).distinct()
+    of_merged = (closure.select(F.col("descendant").alias("parentBatchNumber"), F.col("ancestor").alias("origin"))
+                 .join(merged.withColumnRenamed("parentBatchNumber", "origin"), "origin", "left_anti")
+                 .select("parentBatchNumber", "origin"))
+    parents = green_stock.where("parentBatchNumber IS NOT NULL").select("parentBatchNumber").distinct()
+    unmerged = parents.join(merged, "parentBatchNumber", "left_anti").withColumn("origin", F.col("parentBatchNumber"))
+    origins = of_merged.join(parents, "parentBatchNumber", "left_semi").union(unmerged)
+    batches = distinct_batches(receiving).select(F.col("batchNumber").alias("origin"), "farmerID", nonneg_weight("weight").alias("w"))
+    total = F.sum("delivered").over(Window.partitionBy("parentBatchNumber"))
+    farmers = (origins.join(batches, "origin").groupBy("parentBatchNumber", "farmerID")
+               .agg(F.count(F.lit(1)).alias("origins"), F.sum("w").alias("delivered"))
+               .withColumn("total", total)
+               .withColumn("share", F.when(F.col("total") > 0, F.col("delivered") / F.col("total"))))
+    return (green_stock.select("batchNumber", "parentBatchNumber", "weight").join(farmers, "parentBatchNumber", "left")
+            .select("batchNumber", "farmerID", F.coalesce("origins", F.lit(0)).cast("bigint").alias("origins"),
+                    F.coalesce("delivered", F.lit(0.0)).alias("delivered"), "share",
+                    (F.col("share") * F.col("weight")).alias("farmer_weight")))
+
+
+def lot_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The farmers behind every stored green-bean lot, through all merges, with each one's share of
+    the delivered weight. A lot without any received origin has one row without a farmer."""
+    edges = lineage_edges(spark, base_dir)
+    return build_lot_provenance(read_table(spark, base_dir, "green_stock"), edges, build_lineage_closure(edges),
+                                read_table(spark, base_dir, "receiving"))

@@ -49,6 +49,9 @@ _DDL = {
     "batch_merges": "id BIGINT, new_batch_number STRING, original_batch_numbers ARRAY<STRING>, merged_at TIMESTAMP",
     "ledger_moves": "id BIGINT, itemId BIGINT, movementType STRING, quantity DECIMAL(18,4), "
                     "transactionDate DATE, importSortOrder INT, notes STRING, createdAt TIMESTAMP",
+    # Small operational tables share one file: a column each, null in the rows of the others.
+    "facility": "target_metrics STRUCT<id: BIGINT, referenceNumber: STRING, metric: STRING, targetValue: DOUBLE, "
+                "startDate: DATE, endDate: DATE>",
 }
 
 # Declared schemas as Spark DDL strings (accepted by readers and createDataFrame alike).
