@@ -60,6 +60,12 @@ def _best(df: DataFrame, keys: list[str], count: int, name: str = "neighbour") -
     return df.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def _nearest_edges(edges: DataFrame) -> DataFrame:
+    """The best neighbours of every node, repeated edges counted once. Dealing rows out by node serves
+    both steps with one shuffle."""
+    return _best(edges.repartition("node").dropDuplicates(["node", "neighbour"]), ["node"], NEIGHBOURS)
+
+
 def distinct_nodes(vectors: DataFrame) -> DataFrame:
     """``node`` (smallest id), ``embedding``, its ``unit`` vector and ``ids``, the smallest ids with
     this vector: one more than a search returns, so that enough remain without the query's own."""
@@ -145,7 +151,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         found = some if found is None else found.union(some)
     if found is None:
         return nodes.sparkSession.createDataFrame([], _EDGE)
-    graph = write_intermediate(_best(found.dropDuplicates(["node", "neighbour"]), ["node"], NEIGHBOURS), "graph")
+    graph = write_intermediate(_nearest_edges(found), "graph")
     mean = lambda: graph.agg(F.avg("score")).first()[0] or 0.0
     last = mean()
     for _ in range(MOST_ROUNDS):
@@ -154,7 +160,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         floors = graph.groupBy("node").agg(F.min("score").cast("float").alias("floor"))
         known = nodes.select("node", "unit").join(floors, "node")
         new = (guests.join(known, "node").repartition("host").sortWithinPartitions("host").mapInArrow(_meetings, _EDGE))
-        graph = write_intermediate(_best(graph.union(new).dropDuplicates(["node", "neighbour"]), ["node"], NEIGHBOURS), "graph")
+        graph = write_intermediate(_nearest_edges(graph.union(new)), "graph")
         now = mean()
         if now - last < LEAST_GAIN:
             break
