@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from beanline.functions import blank_to_null, coffee_type, local_date, nonneg_weight, round_half_up, to_instant, ts_lit
 from beanline.functions.core import LOCAL_OFFSET_HOURS
 from beanline.plans.common import batch_price, distinct_batches, typed_batches
-from beanline.sources import read_table
+from beanline.sources import read_member, read_table
 
 COFFEE_TYPES = ("Arabica", "Robusta")
 
@@ -240,8 +240,8 @@ def build_cumulative_achievement(target_metrics: DataFrame, green_stock: DataFra
 def cumulative_achievement(spark: SparkSession, base_dir: str, start: str = "2026-01-01",
                            end: str = "2026-06-30") -> DataFrame:
     """Running percentage of each reference number's production target reached, for every day of a period."""
-    metrics = read_table(spark, base_dir, "facility").where("target_metrics IS NOT NULL").select("target_metrics.*")
-    return build_cumulative_achievement(metrics, read_table(spark, base_dir, "green_stock"), start, end)
+    return build_cumulative_achievement(read_member(spark, base_dir, "facility", "target_metrics"),
+                                        read_table(spark, base_dir, "green_stock"), start, end)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -51,7 +51,11 @@ _DDL = {
                     "transactionDate DATE, importSortOrder INT, notes STRING, createdAt TIMESTAMP",
     # Small operational tables share one file: a column each, null in the rows of the others.
     "facility": "target_metrics STRUCT<id: BIGINT, referenceNumber: STRING, metric: STRING, targetValue: DOUBLE, "
-                "startDate: DATE, endDate: DATE>",
+                "startDate: DATE, endDate: DATE>, season_goals STRUCT<id: BIGINT, type: STRING, processingType: STRING, "
+                "producer: STRING, cherryTarget: DOUBLE, greenTarget: DOUBLE, deadline: DATE>",
+    "trade": "price_periods STRUCT<id: BIGINT, type: STRING, minPrice: DOUBLE, maxPrice: DOUBLE, validAt: TIMESTAMP, "
+             "validUntil: TIMESTAMP>, land_contracts STRUCT<id: BIGINT, farmerName: STRING, brokerName: STRING, "
+             "askingPrice: DOUBLE, cherryEstimate: DOUBLE>",
 }
 
 # Declared schemas as Spark DDL strings (accepted by readers and createDataFrame alike).
@@ -79,3 +83,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, missing_ok: bool =
         if not missing_ok:
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_member(spark: SparkSession, base_dir: str, name: str, member: str) -> DataFrame:
+    """Read one of the small tables that share the file of table ``name``; only its columns are scanned."""
+    return read_table(spark, base_dir, name).where(f"{member} IS NOT NULL").select(f"{member}.*")
