@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from beanline.llm import licence_notices, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_store
+from beanline.llm import licence_notices, licence_texts, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_store
 from beanline.llm.tokens import default_tokenizer, encoder
 from beanline.sources import intermediate_folder
 
@@ -129,6 +129,21 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.sentence, r.licence, round(r.dice, 3)) for r in found) == [(1, 1, "MIT", 1.0), (2, 0, "GPL-3.0", 1.0)]
 
 
+def test_licence_notices_across_lines_and_inside_sentences(spark):
+    full = dict(licence_texts.FULL_TEXTS)
+    header = dict(licence_texts.HEADERS)["GPL-3.0"]
+    wrapped = lambda text: "\n".join(re.findall(r"\S+(?:\s+\S+){0,7}", text))
+    rows = [(1, f"Copyright (c) 2020 Somebody\n\n{wrapped(full['MIT'])}\n\nint main() {{}}"), (2, wrapped(full["BSD-3-Clause"]).replace("copyright holder", "University")),
+            (3, f"/* {wrapped(header)} */"), (4, "Intro.\nThis project is licensed under\nthe terms of the MIT License\nand more text follows here"),
+            (5, "This package, its tests and its documentation are released under the MIT License"),
+            (6, "İ. Released under the MIT License. Licensed under CC BY 4.0."), (7, "This machine is free of charge under the terms of the lease. " * 30)]
+    found = licence_notices.find_notices(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "MIT"), (2, "BSD-3-Clause"), (3, "GPL-3.0"), (4, "MIT"), (5, "MIT"), (6, "CC-BY-4.0"), (6, "MIT")]
+    notices = {(r.doc_id, r.licence): (r.sentence, r.notice) for r in found}
+    assert notices[4, "MIT"] == (1, "This project is licensed under\nthe terms of the MIT License")
+    assert notices[5, "MIT"] == (0, "released under the MIT License") and notices[6, "MIT"] == (1, "Released under the MIT License.")
+
+
 def test_encoder_equals_whole_texts():
     whole = Tokenizer.from_file(default_tokenizer())
     for text in [t or "" for t in TEXTS] + ["it's IT'S o'll .'s ''s", "ΣΑΣ İx ²½", "a<|endoftext|>b"]:
