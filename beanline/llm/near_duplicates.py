@@ -1,6 +1,6 @@
 """Near-equal documents by b-bit MinHash.
 
-A document is the set of its four-word shingles. 128 minima of hashed shingles sketch a set: bands of
+A document is the set of its shingles, runs of four words unless told otherwise. 128 minima of hashed shingles sketch a set: bands of
 four minima make candidates of documents that share one, and the lowest four bits of each minimum
 stay as a packed signature, whose equal groups of bits, corrected for chance agreement, estimate how
 similar two candidates are. Pairs that may reach the limit are confirmed on their full sets.
@@ -81,28 +81,34 @@ def _lists(values: np.ndarray, of_row: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.uint64).view(np.int64).ravel()))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row = 0
-        for sets in shingle_sets(batch.column(1)):
-            full = [s for s in sets if len(s)]
-            minima = _minima(full) if full else np.zeros((0, _N), np.uint32)
-            of_row = np.cumsum([0] + [len(s) > 0 for s in sets])
-            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                 _lists(_signature(minima), of_row), _lists(_band_keys(minima), of_row)],
-                names=["doc_id", "n_shingles", "set_key", "signature", "bands"])
-            row += len(sets)
+def _sketcher(shingle_words: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for sets in shingle_sets(batch.column(1), shingle_words):
+                full = [s for s in sets if len(s)]
+                minima = _minima(full) if full else np.zeros((0, _N), np.uint32)
+                of_row = np.cumsum([0] + [len(s) > 0 for s in sets])
+                keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
+                     _lists(_signature(minima), of_row), _lists(_band_keys(minima), of_row)],
+                    names=["doc_id", "n_shingles", "set_key", "signature", "bands"])
+                row += len(sets)
 
+    return sketch
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row = 0
-        for sets in shingle_sets(batch.column(1)):
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                             names=["node", "shingles"])
-            row += len(sets)
+
+def _set_maker(shingle_words: int):
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for sets in shingle_sets(batch.column(1), shingle_words):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                                 names=["node", "shingles"])
+                row += len(sets)
+
+    return full_sets
 
 
 def _differing(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -190,13 +196,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
             .where(100 * F.col("shared") >= least_percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
 
 
-def find_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored): ``n_shingles``,
     ``component_id``, the smallest id that links of at least ``least_percent`` reach, and ``kept``,
     true for that document. Null, empty and wordless texts are linked with nothing. Each row is
     judged by its own text, also where ids repeat; a row without an id has no component and is kept."""
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sketches = write_intermediate(rows.mapInArrow(_sketch, _SKETCH), "sketches")
+    sketches = write_intermediate(rows.mapInArrow(_sketcher(shingle_words), _SKETCH), "sketches")
     classes = write_intermediate(
         sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
@@ -206,7 +212,7 @@ def find_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) ->
     members = write_intermediate(banded.join(shared, "band"), "members")
     linked = write_intermediate(members.groupBy("node").agg(F.sum("size").alias("degree")), "linked")
     sketched = classes.select("node", "n", "signature").join(linked.select("node"), "node", "left_semi")
-    sets = write_intermediate(rows.join(linked, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_full_sets, _SET)
+    sets = write_intermediate(rows.join(linked, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_set_maker(shingle_words), _SET)
                               .dropDuplicates(["node"]).join(sketched, "node"), "sets")
 
     best = F.max(F.struct("degree", (-F.col("node")).alias("order")))
@@ -238,9 +244,9 @@ def find_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) ->
             .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` that stand for their component, one for each id; rows without an id stay."""
-    kept = write_intermediate(find_near_duplicates(docs, least_percent).where("kept").select("doc_id"), "kept")
+    kept = write_intermediate(find_near_duplicates(docs, least_percent, shingle_words).where("kept").select("doc_id"), "kept")
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))
 

@@ -24,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group that shares four fifths of its runs of five words."""
+    return drop_near_duplicates(docs, least_percent=80, shingle_words=5)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from beanline.llm import licence_notices, licence_texts, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_store
 from beanline.llm.tokens import default_tokenizer, encoder
 from beanline.sources import intermediate_folder
@@ -68,6 +69,15 @@ def test_near_duplicates_match_all_pairs(docs, odd, spark):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_texts_that_differ_in_two_places(spark):
+    """Similarity 0.79 on runs of five words, 0.83 on runs of four."""
+    words = [f"w{i}" for i in range(90)]
+    other = [*words[:30], "new", *words[31:60], "newer", *words[61:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words[:-1]))], "doc_id BIGINT, text STRING")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 2]
+    assert [r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()] == [1]
+
+
 def test_block_comparison_finds_links_that_no_pivot_shows():
     """Two pairs of near sets in one block, given as four components."""
     import pyarrow as pa
