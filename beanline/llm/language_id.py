@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.llm.words import row_slices
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 3000  # labelled rows that training sees at most
+SAMPLE_DOCUMENTS = 3000  # labelled texts that training sees at most
+SAMPLE_GROUPS, GROUP_DOCUMENTS = 16, 64  # each language is sampled in so many groups of so many texts
 SAMPLE_CHARACTERS = 200  # from each, at a place that depends on the row
 STRETCH = 64  # bytes that the network reads in one go
 HIDDEN = 8
@@ -144,16 +145,21 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame) -> list:
-    """A bounded sample of ``text`` and ``lang``: rows by hash, a piece of each text."""
+    """A bounded sample of ``text`` and ``lang``: a piece of each distinct text, by hash, with the
+    languages in turn, so that neither copies nor a common language crowd out the others. Groups
+    within a language keep its texts from meeting in one task."""
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
     piece = F.substring("text", place, F.lit(SAMPLE_CHARACTERS))
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    return rows.select(F.xxhash64("text").alias("order"), "lang", piece.alias("piece")).orderBy("order", "lang").limit(SAMPLE_DOCUMENTS).collect()
+    texts = rows.select(F.xxhash64("text").alias("order"), "lang", piece.alias("piece")).distinct()
+    texts = texts.withColumn("group", F.pmod("order", F.lit(SAMPLE_GROUPS)))
+    turn = F.row_number().over(Window.partitionBy("lang", "group").orderBy("order"))
+    return texts.withColumn("turn", turn).where(F.col("turn") <= GROUP_DOCUMENTS).orderBy("turn", "group", "lang", "order").limit(SAMPLE_DOCUMENTS).collect()
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     """A model of the languages in ``labelled`` (``text``, ``lang``), or None without a labelled text.
-    It sees pieces of :data:`SAMPLE_DOCUMENTS` rows at most."""
+    It sees pieces of :data:`SAMPLE_DOCUMENTS` texts at most."""
     sample = _sample(labelled)
     if not sample:
         return None

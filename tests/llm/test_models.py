@@ -22,6 +22,14 @@ def test_language_of_held_out_documents(spark):
     assert language_id.train_language_model(docs.limit(0)) is None
 
 
+def test_language_sample_with_many_copies(spark):
+    """Every text more often than the sample has places, and one language with a single row."""
+    texts = spark.createDataFrame([("the old mill", "en"), ("die alte Mühle", "de"), ("le vieux moulin", "fr")], "text STRING, lang STRING")
+    rare = spark.createDataFrame([("il vecchio mulino", "it")], texts.schema)
+    sample = language_id._sample(texts.crossJoin(spark.range(language_id.SAMPLE_DOCUMENTS + 1)).select("text", "lang").union(rare))
+    assert sorted(r["lang"] for r in sample) == ["de", "en", "fr", "it"]
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
