@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IPv4 addresses, card numbers and phone numbers in their usual form.
 The same address or number often comes again in a form that no pattern accepts: a phone number
 without its plus sign, a card number with a digit missing. The field labels all tokens with a digit or
-an at sign. Neighbouring tokens share potentials, and so do distant tokens that repeat an earlier
-one or resemble it in their first or last characters; messages passed along these links until they settle
-carry a label from a clear mention to an unclear one. Tokens within pattern matches are given, and
+an at sign. Neighbouring tokens share potentials, and so do distant tokens with the same first or last
+characters: each is linked with the nearest pattern match that it resembles, however far away, or
+else with the last token that it resembles. Messages passed along these links until they settle carry
+a label from a clear mention to an unclear one. Tokens within pattern matches are given, and
 plain words are no personal data, so neither needs inference.
 
 The field is trained on pattern matches of a bounded sample and on copies of them with their decisive
@@ -14,6 +15,7 @@ mark removed: beside the full form such a copy keeps its label; alone, or repeat
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Iterator
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 1000
 LEAST_PROBABILITY = 0.6  # of a kind, for a span that no pattern found
-_ROUNDS = 20
+_SETTLED = 5e-4  # a message that moves less is at rest
+_FREE_MOVES = 50  # after so many, a message moves less each time, so that none swings for ever
 _TOKENS_AT_ONCE = 20_000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
@@ -99,7 +102,7 @@ def _keys(word: str) -> list[str]:
 
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     """The field's tokens of one text; those within ``spans`` get their kind's label (from 1)."""
-    out, last, seen = Tokens([], [], [], [], []), None, {}
+    out, last, similar = Tokens([], [], [], [], []), None, {}
     ordered, k = sorted((s, e, kind) for kind, s, e in spans), 0
     at = _CANDIDATE.search(text)
     while at:
@@ -117,18 +120,24 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
         if last is not None and not text[last:start].strip(" \t\n\x0b\x0c\r"):
             out.chain.append((number - 1, number))
         for key in _keys(word[0]):
-            if key in seen:
-                out.skip.append((seen[key], number))
-            seen[key] = number
+            similar.setdefault(key, []).append(number)
         out.spans.append(word.span())
         out.features.append(_features(word[0]))
         last = word.end()
         at = _CANDIDATE.search(text, last)
+    for numbers in similar.values():
+        clear = [n for n in numbers if out.given[n] >= 0]
+        out.skip += zip(clear or numbers, (clear or numbers)[1:])
+        for n in numbers if clear else ():
+            if out.given[n] < 0:
+                k = bisect.bisect(clear, n)
+                out.skip.append((min(clear[max(k - 1, 0):k + 1], key=lambda c: abs(c - n)), n))
     return out
 
 
 class SkipChainField:
-    """Potentials: of a token's features, of neighbours, and of distant tokens that resemble."""
+    """Potentials: of a token's features, of neighbours, and of distant tokens that resemble. The last
+    one favours equal labels, all labels alike: repeating a number makes it no more of a kind."""
 
     def __init__(self):
         n = len(KINDS) + 1
@@ -147,8 +156,8 @@ class SkipChainField:
         for step in range(1, steps + 1):
             logits = features @ self.node + before @ self.chain + after @ self.chain.T + distant @ self.skip
             d = (_softmax(logits) - one) / len(y)
-            d_skip = distant.T @ d
-            gradients = [features.T @ d, before.T @ d + d.T @ after, (d_skip + d_skip.T) / 2]
+            agreement = np.eye(len(self.skip)) * np.sum(distant * d)
+            gradients = [features.T @ d, before.T @ d + d.T @ after, agreement]
             for v, g, m, s in zip(values, gradients, mean, square):  # Adam with a small pull towards 0
                 g = g + 1e-4 * v
                 m += 0.1 * (g - m)
@@ -168,17 +177,25 @@ class SkipChainField:
         back = np.concatenate([np.arange(n) + n, np.arange(n), np.arange(m) + 2 * n + m, np.arange(m) + 2 * n])
         kinds = np.stack([self.chain, self.chain.T, self.skip])
         pair = kinds[np.repeat([0, 1, 2], [n, n, 2 * m])]
-        messages, belief = np.zeros((len(source), own.shape[1])), own
-        for _ in range(_ROUNDS if len(source) else 0):
-            scores = (belief[source] - messages[back])[:, :, None] + pair
+        messages, belief = np.zeros((len(source), own.shape[1])), own.copy()
+        open_ = given[target] < 0  # a given label stays, whatever other tokens say
+        moves, active = np.zeros(len(source)), np.flatnonzero(open_)
+        while len(active):
+            scores = (belief[source[active]] - messages[back[active]])[:, :, None] + pair[active]
             top = scores.max(axis=1)
             new = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
             new -= new.max(axis=1, keepdims=True)
-            change = np.abs(new - messages).max()
-            messages = (new + messages) / 2
-            belief = own + np.stack([np.bincount(target, messages[:, k], len(own)) for k in range(own.shape[1])], axis=1)
-            if change < 1e-3:
-                break
+            step = (new - messages[active]) * (0.5 * 0.95 ** np.maximum(moves[active] - _FREE_MOVES, 0))[:, None]
+            messages[active] += step
+            belief += np.stack([np.bincount(target[active], step[:, k], len(own)) for k in range(own.shape[1])], axis=1)
+            # Messages go on that still move themselves or start at a token that heard something new.
+            moving = active[np.abs(step).max(axis=1) > _SETTLED]
+            moves[moving] += 1
+            heard = np.zeros(len(own), bool)
+            heard[target[moving]] = True
+            again = heard[source] & open_
+            again[moving] = True
+            active = np.flatnonzero(again)
         return _softmax(belief)
 
 
@@ -207,6 +224,10 @@ def train_field(docs: DataFrame) -> SkipChainField:
     place = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - SAMPLE_CHARACTERS // 4, F.lit(1))
     piece = F.substring("text", place, F.lit(SAMPLE_CHARACTERS))
     rows = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), piece.alias("piece"))
+    return _trained_on([r["piece"] for r in rows.orderBy("order", "piece").limit(SAMPLE_DOCUMENTS).collect()])
+
+
+def _trained_on(pieces: list[str]) -> SkipChainField:
     texts, labels, loose = [], [], []
 
     def add(text: str, marked: list[Span]) -> None:
@@ -215,8 +236,7 @@ def train_field(docs: DataFrame) -> SkipChainField:
             texts.append(tokens)
             labels.append([max(g, 0) for g in tokens.given])
 
-    for row in rows.orderBy("order", "piece").limit(SAMPLE_DOCUMENTS).collect():
-        text = row["piece"]
+    for text in pieces:
         spans = pattern_spans(text)
         add(text, spans)
         for kind, start, end in spans[:1]:
