@@ -1,15 +1,12 @@
-"""Passages that occur in several documents, by suffix trees over partitioned suffixes.
-
-A suffix starts at each word of a text. In lexicographic order, suffixes that share a beginning are
-neighbours, and the stretches of neighbours with a common beginning are the nodes of their suffix
-tree. Spark's range partitioning cuts this order into groups of about equal size. A common beginning is
-cut after more words, a rare one after few, so the groups are subtrees below prefixes of variable
-length. Each task reads its subtree in order and keeps one node at a time; a node as deep as the
-shortest passage that counts is a repeat, and its document with the smallest id is where it stays.
-Neighbouring repeats of one document join to maximal ones.
-
-Most suffixes are unique and never enter a tree. Every passage of 13 words holds an anchor: the
-smallest hash among its runs of seven words, the same wherever the passage stands. Only suffixes whose
+"""Passages that occur in several documents, by sorted hashes of 13-word passages.
+
+A passage starts at each word of a text that has 12 more after it, and is known by the hash of its
+words. Spark's range partitioning sorts the passages and cuts the order into tasks of about equal size, so
+that equal ones are neighbours. The document with the smallest id is where a repeated passage stays.
+A longer repeat is a run of repeated passages, so covering their words removes it whole.
+
+Most passages are unique and are never sorted. Every passage of 13 words holds an anchor: the
+smallest hash among its runs of seven words, the same wherever the passage stands. Only passages whose
 anchor occurs in two documents can be repeated. Documents with equal words are compared once.
 """
 
