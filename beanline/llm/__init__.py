@@ -13,6 +13,9 @@ the ``documents`` (or ``embeddings``) table of a folder:
 * ``packing``          - pack token sequences of documents into fixed-length sequences.
 * ``token_store``      - token-id files with a perfect-hash index for keyed access.
 * ``neighbours``       - nearest neighbours of vectors by a neighbour graph.
+* ``collocations``     - phrases whose words come together more often than by chance.
+* ``conversations``    - repair of turn order and faulty turns in conversations.
+* ``secret_scan``      - passwords, keys and tokens by keywords, patterns and checksums.
 
 ``words`` and ``tokens`` are shared helpers.
 """
