@@ -112,6 +112,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.concatenate([counts, total]), pa.int64())], names=["language", "phrase", "text", "a"])
 
 
+def _joined(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Keys of the phrases that begin with ``first`` and end with ``rest``, all words but one shared."""
+    return mix(first * _JOIN + rest)
+
+
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, rest = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(first, rest).view(np.int64))], names=["first", "rest", "a", "phrase"])
+
+
 def count_pairs(frequent: Frequent, left: np.ndarray, right: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different pairs: the number of one occurrence of each, and how often it comes. ``phrase`` is the key
     of the pair of ``left`` and ``right``."""
@@ -146,17 +157,17 @@ def _pair_counter(frequent, length: int) -> Callable:
         def counted() -> pa.RecordBatch:
             left, right, phrase = (np.concatenate(part) if waiting else np.zeros(0, np.uint64) for part in (zip(*waiting) if waiting else [()] * 3))
             at, times = count_pairs(frequent.value, left, right, phrase)
-            return pa.RecordBatch.from_arrays([*(pa.array(keys[at].view(np.int64)) for keys in (phrase, left, right)), pa.array(times, pa.int64())],
-                                              names=["phrase", "first", "rest", "a"])
+            return pa.RecordBatch.from_arrays([*(pa.array(keys[at].view(np.int64)) for keys in (left, right)), pa.array(times, pa.int64())],
+                                              names=["first", "rest", "a"])
 
         for batch in batches:
             for part in _slices(batch):
                 keys = part.keys
                 for _ in range(length - 1):
-                    keys = mix(keys[:-1] * _JOIN + keys[1:])
+                    keys = _joined(keys[:-1], keys[1:])
                 known = frequent.value.has(keys)
                 at = np.flatnonzero(known[:-1] & known[1:] & (part.left[:len(keys) - 1] > length)) if len(keys) > 1 else np.zeros(0, np.int64)
-                waiting.append((keys[at], keys[at + 1], mix(keys[at] * _JOIN + keys[at + 1])))
+                waiting.append((keys[at], keys[at + 1], _joined(keys[at], keys[at + 1])))
                 size += len(at)
                 if size >= _WORDS_AT_ONCE:
                     yield counted()
@@ -192,8 +203,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, words: int = MOST_W
     for length in range(1, words):
         known = tables[-1].where("text IS NOT NULL")
         frequent = spark.sparkContext.broadcast(_frequent(known))
-        pairs = (texts.mapInArrow(_pair_counter(frequent, length), "phrase BIGINT, first BIGINT, rest BIGINT, a BIGINT")
-                 .groupBy("phrase", "first", "rest").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+        pairs = (texts.mapInArrow(_pair_counter(frequent, length), "first BIGINT, rest BIGINT, a BIGINT")
+                 .groupBy("first", "rest").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+                 .mapInArrow(_add_keys, "first BIGINT, rest BIGINT, a BIGINT, phrase BIGINT"))
         head = known.select(F.col("phrase").alias("first"), "lang", F.col("text").alias("head"), "heads")
         tail = known.select(F.col("phrase").alias("rest"), F.substring_index("text", " ", -1).alias("tail"), "tails")
         longer = pairs.join(head, "first").join(tail, "rest").select(

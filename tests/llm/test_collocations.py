@@ -65,7 +65,7 @@ def test_tiles_and_sorted_pairs_count_alike(monkeypatch):
     random = np.random.default_rng(2)
     keys = random.integers(0, 1 << 63, 9000, dtype=np.uint64)
     left, right = (keys[np.minimum(random.zipf(1.3, 400_000), 9000) - 1] for _ in range(2))
-    phrase = collocations.mix(left * collocations._JOIN + right)
+    phrase = collocations._joined(left, right)
     frequent = Frequent(keys[:collocations.RANKS], np.zeros(0, np.uint8))
     expected = Counter(phrase.tolist())
     for filled in (1, 1000, 1 << 60):
