@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -59,15 +59,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                           F.when(F.col("full"), F.col("limit")).otherwise(F.least("limit", F.col("weight") * unit)).alias("target"))
 
 
-def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle the rows of each group in order. ``fraction`` is 0 or 1 afterwards for all rows of a
     group but at most one, its last to come out."""
     group, held = None, None  # held: the open row of this group, as [values, size, fraction]
-    for frame in frames:
-        names = list(frame.columns)
+    schema = None
+
+    def settled(rows: list[list]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+    for batch in batches:
+        schema, names = batch.schema, batch.schema.names
         at, size_at, fraction_at, chance_at = (names.index(c) for c in ("group", "size", "fraction", "chance"))
         out = []
-        for row in frame.itertuples(index=False, name=None):
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
             if row[at] != group:
                 if held:
                     out.append(held)
@@ -94,9 +100,9 @@ def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if not 0 < new[fraction_at] < 1:
                     out.append(held)
                     held = None
-        yield pd.DataFrame(out, columns=names)
+        yield settled(out)
     if held:
-        yield pd.DataFrame([held], columns=names)
+        yield settled([held])
 
 
 def choose_copies(sizes: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
@@ -113,7 +119,7 @@ def choose_copies(sizes: DataFrame, targets: DataFrame, seed: int = SEED) -> Dat
         group = F.xxhash64("source", F.pmod(F.xxhash64("doc_id", "size"), F.lit(groups)))
         dealt = (rows.withColumn("group", group).withColumn("chance", _chance(seed + level))
                  .repartition("group").sortWithinPartitions("group", "doc_id", "size"))
-        settled = write_intermediate(dealt.mapInPandas(_settle, dealt.schema).drop("group", "chance"), "mixing")
+        settled = write_intermediate(dealt.mapInArrow(_settle, dealt.schema).drop("group", "chance"), "mixing")
         is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)
         done.append(settled.where(~is_open))
         rows = settled.where(is_open)
@@ -140,13 +146,14 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     empty table stays empty."""
     sizes = document_sizes(docs)
     copies = choose_copies(sizes, source_targets(sizes, weights, share), seed)
-    taken = (copies.groupBy(F.xxhash64("doc_id", "source", "size").alias("_key"))
-             .agg(F.sum("copies").alias("_taken"), F.count("*").alias("_alike")).where(F.col("_taken") > 0))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", text_size("text"))).join(taken, "_key")
-    number = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    times = F.floor(F.col("_taken") / F.col("_alike")) + (number <= F.col("_taken") % F.col("_alike")).cast("int")
-    return (keyed.withColumn("_times", times.cast("int")).where(F.col("_times") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    taken = (copies.groupBy(F.xxhash64("doc_id", "source", "size").alias("key"))
+             .agg(F.sum("copies").alias("taken"), F.count("*").alias("alike")).where(F.col("taken") > 0))
+    # Whole rows travel in one column, so that no column name of theirs can clash.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "source", text_size("text")).alias("key")).join(taken, "key")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    times = F.floor(F.col("taken") / F.col("alike")) + (number <= F.col("taken") % F.col("alike")).cast("int")
+    return (keyed.withColumn("times", times.cast("int")).where(F.col("times") > 0)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

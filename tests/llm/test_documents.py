@@ -218,6 +218,26 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_documents(table.limit(0)).count() == 0
 
 
+def test_mix_keeps_large_and_missing_ids_and_clashing_columns(spark):
+    large = 2**62 + 1
+    rows = [(large + i, _prose(30), "a", i, "x") for i in range(300)] + [(None, _prose(20), "a", 300, "y")]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING, _taken INT, times STRING").coalesce(1)
+    sizes = mixing.document_sizes(table)
+    copies = {r.doc_id: r.copies for r in mixing.choose_copies(sizes, mixing.source_targets(sizes)).collect()}
+    assert copies.keys() == {r[0] for r in rows}
+    mixed = mixing.mix_documents(table)
+    assert mixed.columns == table.columns
+    taken = Counter((r.doc_id, r._taken) for r in mixed.collect())
+    assert taken == {(r[0], r[3]): copies[r[0]] for r in rows if copies[r[0]]} and abs(sum(copies.values()) - 451) <= 2
+
+
+def test_near_duplicate_removal_judges_texts_under_one_id_apart(spark):
+    rows = [(1, LONG, 0), (1, _prose(80), 1), (1, LONG, 0), (2, LONG + " end", 2), (3, "other words here", 3), (None, LONG, 4)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, low INT")).collect()
+    numbers = sorted(r.low for r in kept)
+    assert numbers in ([0, 1, 3, 4], [1, 2, 3, 4])  # of LONG and its copy with one more word, one stays
+
+
 def F_source():
     from pyspark.sql import functions as F
     return F.coalesce("source", F.lit("")).alias("source")
