@@ -245,10 +245,17 @@ def find_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT, sh
 
 
 def drop_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` that stand for their component, one for each id; rows without an id stay."""
-    kept = write_intermediate(find_near_duplicates(docs, least_percent, shingle_words).where("kept").select("doc_id"), "kept")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    """The rows of ``docs`` that stand for their component, those with the smallest id. Of rows equal
+    in id and text one stays. Different texts under one id are judged apart, each by a number of its
+    own. Rows without an id stay."""
+    named = docs.where("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint").alias("id"), "text")
+    text = F.xxhash64("text")
+    shared = named.groupBy("id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("id", F.lit(True).alias("shared"))
+    named = (named.join(write_intermediate(shared, "shared-ids"), "id", "left")
+             .select("row", "text", F.when(F.col("shared"), F.xxhash64("id", "text")).otherwise(F.col("id")).alias("doc_id")))
+    kept = write_intermediate(find_near_duplicates(named, least_percent, shingle_words).where("kept").select("doc_id"), "kept")
+    return (named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+            .union(docs.where("doc_id IS NULL")))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
