@@ -93,11 +93,12 @@ def _features(word: str) -> list[float]:
 
 
 def _keys(word: str) -> list[str]:
-    """What repeated or similar tokens have in common."""
+    """What repeated or similar tokens have in common: a mailbox, or a number that is the same but for
+    its last digit or its first few (a country code). Fewer equal digits say nothing."""
     if "@" in word:
         return ["@" + word.strip(_EDGES).split("@")[0].lower()]
     digits = "".join(c for c in word if c.isdigit())
-    return [f"{digits[:6]}-", f"-{digits[-6:]}"] if len(digits) >= 6 else []
+    return list(dict.fromkeys([digits, digits[:-1], f"-{digits[-9:]}"])) if len(digits) >= 9 else [digits] if len(digits) >= 6 else []
 
 
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
@@ -218,13 +219,21 @@ def _weakened(kind: int, mention: str) -> str:
     return mention[1:] if kind == 3 else mention[:-1] if kind == 2 else mention.rsplit(".", 1)[0]
 
 
-def train_field(docs: DataFrame) -> SkipChainField:
-    """Train on pieces of :data:`SAMPLE_DOCUMENTS` rows at most that hold a digit or an at sign.
-    Without any such row the field labels nothing."""
+def _few_texts(docs: DataFrame) -> DataFrame:
+    """Pieces of about twice :data:`SAMPLE_DOCUMENTS` different texts that hold a digit or an at sign,
+    or of all if there are fewer: those whose hashes are smallest, below a bound that their number gives."""
     place = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - SAMPLE_CHARACTERS // 4, F.lit(1))
     piece = F.substring("text", place, F.lit(SAMPLE_CHARACTERS))
     rows = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), piece.alias("piece"))
-    return _trained_on([r["piece"] for r in rows.orderBy("order", "piece").limit(SAMPLE_DOCUMENTS).collect()])
+    number = rows.agg(F.approx_count_distinct("order").alias("n")).first()["n"]
+    below = 2**64 * 2 * SAMPLE_DOCUMENTS // max(number, 2 * SAMPLE_DOCUMENTS) - 1 - 2**63
+    return rows.where(F.col("order") <= below).distinct()
+
+
+def train_field(docs: DataFrame) -> SkipChainField:
+    """Train on pieces of :data:`SAMPLE_DOCUMENTS` different texts at most. The rows that reach the
+    driver don't grow with the table. Without any text with a digit or an at sign the field labels nothing."""
+    return _trained_on([r["piece"] for r in _few_texts(docs).orderBy("order", "piece").limit(SAMPLE_DOCUMENTS).collect()])
 
 
 def _trained_on(pieces: list[str]) -> SkipChainField:

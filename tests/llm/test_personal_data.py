@@ -23,6 +23,19 @@ def test_one_clear_mention_among_many(field, clear):
     assert "4155550123" not in personal_data.mask_text(text, found + added)
 
 
+def test_a_few_equal_digits_are_no_link(field):
+    # Invented numbers: a phone, an order that begins like it, and the phone without its plus sign.
+    text = "call +14155550123 about order 141555998877 or call 14155550123 again"
+    (found, added), = personal_data.find_spans([text], field)
+    assert personal_data.mask_text(text, found + added) == "call <phone> about order 141555998877 or call <phone> again"
+
+
+def test_the_training_sample_stays_small(spark):
+    docs = spark.range(30_000).selectExpr("concat('number ', id % 20000) AS text")
+    assert personal_data.SAMPLE_DOCUMENTS < personal_data._few_texts(docs).count() < 3 * personal_data.SAMPLE_DOCUMENTS
+    assert personal_data._few_texts(docs.limit(100)).count() == 100
+
+
 def test_messages_reach_the_end_of_a_long_chain():
     """Tokens that always agree with their neighbour, and a given one at the start."""
     field = personal_data.SkipChainField()
