@@ -40,7 +40,7 @@ def dry_mill_step_yield(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_dry_mill_step_grade_totals(events: DataFrame) -> DataFrame:
     return (events.groupBy("processStep", "grade")
             .agg(F.coalesce(F.sum("outputWeight"), F.lit(0.0)).alias("o"), F.count(F.lit(1)).alias("events"))
-            .select("processStep", "grade", F.round(F.col("o").cast("decimal(38,10)"), 2).cast("decimal(10,2)").alias("output_total"),
+            .select("processStep", "grade", F.round(F.col("o").cast("decimal(38,10)"), 2).cast("decimal(18,2)").alias("output_total"),
                     "events"))
 
 

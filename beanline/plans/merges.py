@@ -2,7 +2,7 @@
 produce the next receiving table with sources marked merged and the merged batches added.
 
 A group is rejected, for the first reason that applies, when it has fewer than two members, names a
-batch that was never received or is no cherry delivery, shares a member with another merge, mixes
+batch that was never received, is merged already or is no cherry delivery, shares a member with another merge, mixes
 coffee types or producers, or has a member of which nothing is left. The merged batch weighs what
 is left of its members: received less already processed.
 All groups are validated together with joins and one aggregation per group; nothing loops over
@@ -21,7 +21,7 @@ from beanline.plans.lineage import build_merge_group_conflicts, merge_members
 from beanline.sources import read_table
 
 # Rejection reasons in the order they are checked.
-REJECT_REASONS = ("no members", "member not received", "member claimed by another merge",
+REJECT_REASONS = ("no members", "member not received", "member merged already", "member claimed by another merge",
                   "mixed coffee types", "mixed producers", "single member", "member is not cherry",
                   "nothing left of a member")
 
@@ -30,7 +30,7 @@ def build_merge_batches(receiving: DataFrame, preprocessing: DataFrame, cherry_q
                         batch_merges: DataFrame) -> DataFrame:
     batches = distinct_batches(receiving).select(
         F.col("batchNumber").alias("original"), F.lit(True).alias("received"), coffee_type("type").alias("ctype"),
-        "producer", nonneg_weight("weight").alias("w"), "totalBags", "receivingDate",
+        F.coalesce("merged", F.lit(False)).alias("gone"), "producer", nonneg_weight("weight").alias("w"), "totalBags", "receivingDate",
         (F.lower(F.trim("commodityType")) == "green bean").alias("green"))
     conflicts = build_merge_group_conflicts(batch_merges).select(F.col("batchNumber").alias("original"),
                                                                  F.lit(True).alias("conflict"))
@@ -45,7 +45,7 @@ def build_merge_batches(receiving: DataFrame, preprocessing: DataFrame, cherry_q
     per_group = members.groupBy("id").agg(
         F.count(F.lit(1)).alias("members"),
         F.bool_and(F.coalesce("received", F.lit(False))).alias("all_received"),
-        F.bool_or(F.coalesce("conflict", F.lit(False))).alias("any_conflict"),
+        F.bool_or("gone").alias("any_gone"), F.bool_or(F.coalesce("conflict", F.lit(False))).alias("any_conflict"),
         F.countDistinct("ctype").alias("types"), F.countDistinct("producer").alias("producers"),
         F.sum(left).alias("weight"), F.min(left).alias("least_left"),
         F.bool_or(F.coalesce("green", F.lit(False))).alias("any_green"), F.sum("totalBags").alias("totalBags"),
@@ -56,12 +56,13 @@ def build_merge_batches(receiving: DataFrame, preprocessing: DataFrame, cherry_q
     g = batch_merges.select("id", "new_batch_number", "merged_at").join(per_group, "id", "left")
     reason = (F.when(F.coalesce("members", F.lit(0)) == 0, REJECT_REASONS[0])
               .when(~F.col("all_received"), REJECT_REASONS[1])
-              .when(F.col("any_conflict"), REJECT_REASONS[2])
-              .when(F.col("types") > 1, REJECT_REASONS[3])
-              .when(F.col("producers") > 1, REJECT_REASONS[4])
-              .when(F.col("members") == 1, REJECT_REASONS[5])
-              .when(F.col("any_green"), REJECT_REASONS[6])
-              .when(F.col("least_left") <= 0, REJECT_REASONS[7]))
+              .when(F.col("any_gone"), REJECT_REASONS[2])
+              .when(F.col("any_conflict"), REJECT_REASONS[3])
+              .when(F.col("types") > 1, REJECT_REASONS[4])
+              .when(F.col("producers") > 1, REJECT_REASONS[5])
+              .when(F.col("members") == 1, REJECT_REASONS[6])
+              .when(F.col("any_green"), REJECT_REASONS[7])
+              .when(F.col("least_left") <= 0, REJECT_REASONS[8]))
     return g.select(
         "id", "new_batch_number", "merged_at",
         F.when(reason.isNull(), "merged").otherwise("rejected").alias("status"), reason.alias("reason"),

@@ -12,6 +12,10 @@ from beanline.sources import read_table
 
 
 def build_qc_worklists(stays: DataFrame, receiving: DataFrame, green_stock: DataFrame, green_qc: DataFrame, as_of: str) -> DataFrame:
+    # Only what had happened by then counts; a stay that ended later was still open.
+    by_then = lambda time: F.col(time) <= ts_lit(as_of)
+    stays = stays.where(by_then("entered_at")).withColumn("exited_at", F.when(by_then("exited_at"), F.col("exited_at")))
+    receiving, green_stock, green_qc = receiving.where(by_then("receivingDate")), green_stock.where(by_then("storedDate")), green_qc.where(by_then("createdAt"))
     station = F.col("station")
     stay = F.struct("entered_at", "station", "exited_at")
     places = stays.groupBy("batchNumber").agg(F.max(F.when(is_drying(station), stay)).alias("drying"),

@@ -58,6 +58,14 @@ def test_only_what_is_left_is_merged(spark):
     assert sorted(map(tuple, merges.merge_lineage(merged, bm).collect())) == [("A", "M1-MB"), ("B", "M1-MB")]
 
 
+def test_a_merged_member_is_not_merged_again(spark):
+    rec = _receiving(spark, [("A", 100.0, "Arabica", "P1"), ("B", 50.0, "Arabica", "P1")]).withColumn("merged", F.col("batchNumber") == "B")
+    empty = lambda name: spark.createDataFrame([], SCHEMAS[name])
+    bm = spark.createDataFrame([(1, "M1-MB", ["A", "B"], T)], SCHEMAS["batch_merges"])
+    row = merges.build_merge_batches(rec, empty("preprocessing"), empty("cherry_qc"), bm).first()
+    assert (row.status, row.reason) == ("rejected", "member merged already")
+
+
 def test_laws_on_tables(spark):
     base = os.path.join(data_root(), "sf0.01")
     df = merges.merge_batches(spark, base)

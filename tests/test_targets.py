@@ -67,8 +67,11 @@ def test_each_batch_is_on_one_worklist(spark):
         [("a", "GH", at(1), None), ("b", "GH", at(1), at(3, 12)), ("c", "GH", at(1), at(2)), ("c", "MILL", at(4), None), ("d", "MILL", at(4), None), ("e", "MILL", at(4), None)],
         "batchNumber STRING, station STRING, entered_at TIMESTAMP, exited_at TIMESTAMP")
     stays = stays.replace({"GH": f"{DRYING_PREFIX}1", "MILL": worklists.DRY_MILL}, subset="station")
-    stock = table(spark, "green_stock", {"batchNumber": "d-1", "parentBatchNumber": "d"}, {"batchNumber": "e-1", "parentBatchNumber": "e"})
-    checks = table(spark, "green_qc", {"batchNumber": "e-1", "isCompleted": True}, {"batchNumber": "d-1", "isCompleted": False, "kelembapan": 11.0, "createdAt": at(6)})
-    rows = worklists.build_qc_worklists(stays, table(spark, "receiving", *[batch(b) for b in "abcde"]), stock, checks, "2026-03-05 00:00:00").collect()
+    stock = table(spark, "green_stock", {"batchNumber": "d-1", "parentBatchNumber": "d", "storedDate": at(4, 6)}, {"batchNumber": "e-1", "parentBatchNumber": "e", "storedDate": at(4, 6)})
+    checks = table(spark, "green_qc", {"batchNumber": "e-1", "isCompleted": True, "createdAt": at(4, 9)}, {"batchNumber": "d-1", "isCompleted": False, "kelembapan": 11.0, "createdAt": at(4, 9)})
+    received = table(spark, "receiving", *[batch(b, receivingDate=at(1)) for b in "abcde"])
+    rows = worklists.build_qc_worklists(stays, received, stock, checks, "2026-03-05 00:00:00").collect()
     assert {r.batchNumber: (r.worklist, r.drying_days, r.latest_moisture) for r in rows} == {
         "a": ("in drying", 4.0, None), "b": ("dried", 2.5, None), "c": ("awaiting roast", 1.0, None), "d": ("ready for QC", None, 11.0)}
+    earlier = worklists.build_qc_worklists(stays, received, stock, checks, "2026-03-02 12:00:00").collect()
+    assert {r.batchNumber: (r.worklist, r.drying_days) for r in earlier} == {"a": ("in drying", 1.5), "b": ("in drying", 1.5), "c": ("dried", 1.0)}
