@@ -1,7 +1,8 @@
 """Reusable DataFrame operators."""
 
-from beanline.operators.maintenance import insert_if_absent, patch, upsert
-from beanline.operators.scan import next_value, previous_value, running_agg
+from beanline.operators.maintenance import insert_if_absent, patch, replace_children, upsert
+from beanline.operators.replay import replay
+from beanline.operators.scan import previous_value, running_agg
 from beanline.operators.topk import latest_per_key
 
-__all__ = ["insert_if_absent", "latest_per_key", "next_value", "patch", "previous_value", "running_agg", "upsert"]
+__all__ = ["insert_if_absent", "latest_per_key", "patch", "previous_value", "replace_children", "replay", "running_agg", "upsert"]

@@ -37,3 +37,9 @@ def patch(target: DataFrame, patches: DataFrame, keys: Sequence[str], columns: S
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next table: the target plus the rows whose key it lacks."""
     return target.unionByName(rows.join(target.select(*keys), list(keys), "left_anti"), allowMissingColumns=True)
+
+
+def replace_children(target: DataFrame, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Next table: for every parent in ``parents`` (by ``key``) its rows in ``children`` and no others,
+    the target's rows for all other parents."""
+    return target.join(parents.select(key).distinct(), key, "left_anti").unionByName(children, allowMissingColumns=True)

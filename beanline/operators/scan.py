@@ -67,20 +67,3 @@ def previous_value(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
             .join(carry, part)
             .withColumn(out, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")))
             .drop("__prev", "__carry", "__first"))
-
-
-def next_value(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], value: str,
-               out: str) -> DataFrame:
-    """Add ``out`` = ``value`` of the next row of the same ``keys`` in ``order`` (null for the last
-    row), per bucket with the first value of the nearest later bucket carried in. ``order`` lists
-    column names, ascending, ending in columns that make the order total."""
-    part = [*keys, bucket]
-    within = Window.partitionBy(*part).orderBy(*order)
-    local = (df.withColumn("__next", F.lead(value).over(within))
-             .withColumn("__last", F.lead(F.lit(True)).over(within).isNull()))
-    first_in_bucket = local.groupBy(*part).agg(F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("__first"))
-    later = Window.partitionBy(*keys).orderBy(bucket)
-    carry = first_in_bucket.select(*part, F.lead("__first").over(later).alias("__carry"))
-    return (local.join(carry, part)
-            .withColumn(out, F.when(F.col("__last"), F.col("__carry")).otherwise(F.col("__next")))
-            .drop("__next", "__last", "__carry"))

@@ -3,7 +3,7 @@ per device, per day and per hour, activity sessions and late-arrival report.
 
 One gateway device sends a large share of all readings. Aggregates are partial (combined inside
 each task before the shuffle), the latest reading is found by a per-device maximum joined back on
-(device, time), and the order-dependent jobs (sessions, late rows) use the bucketed scan so that no
+(device, time), sessions are found within hours first, and late rows use the bucketed scan, so that no
 device's whole history is sorted in one task.
 """
 
@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions import local_date, round_half_up, to_instant, ts_lit
-from beanline.operators import previous_value, running_agg
+from beanline.operators import running_agg
 from beanline.sources import read_table
 
 # Accepted ranges of a greenhouse reading.
@@ -54,9 +54,10 @@ def valid_readings(sensor_readings: DataFrame) -> DataFrame:
 
 
 def build_latest_reading_per_device(sensor_readings: DataFrame) -> DataFrame:
-    readings = valid_readings(sensor_readings)
-    newest = readings.groupBy("device_id").agg(F.max("recorded_at").alias("recorded_at"))
-    return readings.join(newest, ["device_id", "recorded_at"], "left_semi").select(
+    # The newest time is known before copies are removed, so only the few readings of that time are shuffled by id.
+    valid = sensor_readings.where(validation_reason(F.col("temperature"), F.col("humidity")).isNull())
+    newest = valid.groupBy("device_id").agg(F.max("recorded_at").alias("recorded_at"))
+    return unique_readings(valid.join(newest, ["device_id", "recorded_at"], "left_semi")).select(
         "device_id", "id", "recorded_at", "temperature", "humidity")
 
 
@@ -135,23 +136,38 @@ def sensor_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_sensor_window_stats(read_table(spark, base_dir, "sensor_readings"))
 
 
-def build_device_sessions(sensor_readings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
-                          bucket_minutes: int = 60) -> DataFrame:
-    """Sessions per device: a reading less than ``gap_minutes`` after the previous one continues
-    the session, a longer gap starts a new one. Readings are scanned in time buckets with the
-    previous reading and the running session start carried across bucket edges."""
-    readings = (unique_readings(sensor_readings).select("id", "device_id", "recorded_at")
-                .withColumn("bucket", F.floor(F.unix_micros("recorded_at") / F.lit(bucket_minutes * _MICROS_PER_MINUTE))))
-    order = ["recorded_at", "id"]
-    with_prev = previous_value(readings, ["device_id"], "bucket", order, "recorded_at", "prev_at")
-    gap = F.unix_micros("recorded_at") - F.unix_micros("prev_at")
-    starts = with_prev.withColumn(
-        "start_at", F.when(F.col("prev_at").isNull() | (gap >= gap_minutes * _MICROS_PER_MINUTE), F.col("recorded_at")))
-    sessions = running_agg(starts, ["device_id"], "bucket", order, "start_at", "session_start", "max")
-    return (sessions.groupBy("device_id", "session_start")
-            .agg(F.max("recorded_at").alias("last_at"), F.count(F.lit(1)).alias("readings"))
-            .select("device_id", "session_start",
-                    (F.col("last_at") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"), "readings"))
+def _gap_before(previous: F.Column, gap_minutes: int) -> F.Column:
+    long = F.unix_micros("first_at") - F.unix_micros(previous) >= gap_minutes * _MICROS_PER_MINUTE
+    return F.coalesce(long, F.lit(True))
+
+
+def build_hourly_sessions(sensor_readings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Runs of readings within each device and hour: ``first_at``, ``last_at`` and the number of
+    ``readings``. Copies of a reading stand beside each other there, so removing them needs no shuffle of its own."""
+    hour = F.floor(F.unix_seconds("recorded_at") / 3600)
+    order = Window.partitionBy("device_id", "hour").orderBy("first_at", "id")
+    readings = (sensor_readings.select("id", "device_id", hour.alias("hour"), F.col("recorded_at").alias("first_at"))
+                .withColumn("new", _gap_before(F.lag("first_at").over(order), gap_minutes).cast("int"))
+                .withColumn("copy", F.coalesce(F.lag("id").over(order) == F.col("id"), F.lit(False)))
+                .withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return readings.groupBy("device_id", "hour", "run").agg(
+        F.min("first_at").alias("first_at"), F.max("first_at").alias("last_at"), F.count_if(~F.col("copy")).alias("readings")).drop("run")
+
+
+def join_sessions(hourly: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions from the runs of single hours: runs with a shorter gap between them are one. A device has
+    a few runs an hour, however many readings it sends."""
+    order = Window.partitionBy("device_id").orderBy("first_at")
+    runs = (hourly.withColumn("new", _gap_before(F.lag("last_at").over(order), gap_minutes).cast("int"))
+            .withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (runs.groupBy("device_id", "session").agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("last_at"), F.sum("readings").alias("readings"))
+            .select("device_id", "session_start", (F.col("last_at") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"), "readings"))
+
+
+def build_device_sessions(sensor_readings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions per device: a reading less than ``gap_minutes`` after the previous one continues the
+    session, a longer gap starts a new one."""
+    return join_sessions(build_hourly_sessions(sensor_readings, gap_minutes), gap_minutes)
 
 
 def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

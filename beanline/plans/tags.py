@@ -9,19 +9,16 @@ once those before it are, so the rounds end with the same result as one replay o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions import blank_to_null, strip_ws, tag
+from beanline.operators import replay
 from beanline.plans.common import distinct_batches
 from beanline.sources import read_member, read_table, write_intermediate
 
 ASSIGN, RELEASE = "assign", "release"
-_NEVER, _FOREVER = -(1 << 63), (1 << 63) - 1
+_FOREVER = (1 << 63) - 1
 
 
 def _unmerged(receiving: DataFrame) -> DataFrame:
@@ -36,19 +33,10 @@ def current_tags(receiving: DataFrame) -> DataFrame:
     return carried.select("last.batchNumber", "tag")
 
 
-def _find_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Requests for one tag after the other, in order: each gets the tag if no batch has it then, and
-    keeps it until ``until``. A task remembers one number, however busy the tag."""
-    now, busy_until = None, _NEVER
-    for batch in batches:
-        place, name, until = (batch.column(k).to_pylist() for k in range(3))
-        free = np.zeros(len(place), bool)
-        for k, wanted in enumerate(name):
-            if wanted != now:
-                now, busy_until = wanted, _NEVER
-            if busy_until <= place[k]:
-                free[k], busy_until = True, until[k]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(free)], names=["place", "free"])
+def _if_free(busy_until: int | None, request: dict) -> tuple[int | None, bool]:
+    """A request gets its tag if no batch has it then, and keeps it until ``until``."""
+    free = busy_until is None or busy_until <= request["place"]
+    return (request["until"] if free else busy_until), free
 
 
 def _judge(events: DataFrame) -> DataFrame:
@@ -58,9 +46,8 @@ def _judge(events: DataFrame) -> DataFrame:
     done = lambda value: F.when(F.col("applied"), value)
     seen = (events.withColumn("held", F.last(done(F.struct("tag")), ignorenulls=True).over(before)["tag"])
             .withColumn("until", F.coalesce(F.first(done(F.col("place")), ignorenulls=True).over(after), F.lit(_FOREVER))))
-    wanted = (seen.where(F.col("tag").isNotNull() & ~F.col("held").eqNullSafe(F.col("tag"))).select("place", "tag", "until")
-              .repartition("tag").sortWithinPartitions("tag", "place"))
-    free = wanted.mapInArrow(_find_free, "place BIGINT, free BOOLEAN")
+    wanted = seen.where(F.col("tag").isNotNull() & ~F.col("held").eqNullSafe(F.col("tag"))).select("place", "tag", "until")
+    free = replay(wanted, "tag", ["place"], _if_free, "free", "boolean").select("place", "free")
     holds = F.when(F.col("tag").isNull(), F.col("held").isNotNull()).otherwise(F.coalesce("free", F.lit(False)))
     return seen.join(free, "place", "left").select("place", "id", "batchNumber", "tag", "held", holds.alias("applied"), F.col("applied").alias("was"))
 

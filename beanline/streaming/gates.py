@@ -20,12 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beanline.plans.gates import build_gate_stays, build_valid_scans, tag_assignments
 from beanline.sources.tables import SCHEMAS
+from beanline.streaming.log import log_parts, read_parts
+
+_SCANS = "id BIGINT, tag STRING, scanner STRING, created_at TIMESTAMP, batchNumber STRING, received STRING"
 
 
 @dataclass
 class StayPaths:
     source: str       # folder gate-scan files arrive in
-    scan_log: str     # resolved scans, one folder per micro-batch
+    scan_log: str     # resolved scans by their batch's day of receipt and micro-batch
     stays: str        # rebuilt stays, one folder per micro-batch
     checkpoint: str
 
@@ -67,10 +70,11 @@ def start_gate_stays(spark: SparkSession, receiving: DataFrame, paths: StayPaths
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve(build_valid_scans(batch), intervals).where(F.col("batchNumber").isNotNull())
-        resolved.write.mode("overwrite").parquet(f"{paths.scan_log}/micro_batch={batch_id}")
-        touched = resolved.select("batchNumber").distinct()
-        history = (spark.read.parquet(paths.scan_log).where(F.col("micro_batch") <= batch_id)
-                   .join(touched, "batchNumber", "left_semi").drop("micro_batch"))
+        # Batch ids begin with the day of receipt, so a micro-batch reads again the scans of a few days' batches.
+        log_parts(resolved.withColumn("received", F.substring("batchNumber", 1, 10)), paths.scan_log, "received", batch_id)
+        log = read_parts(spark, paths.scan_log, _SCANS, "received", batch_id)
+        touched = log.where(F.col("micro_batch") == batch_id).select("batchNumber").distinct()
+        history = log.join(touched, "batchNumber", "left_semi").drop("micro_batch", "received")
         build_gate_stays(history).write.mode("overwrite").parquet(f"{paths.stays}/micro_batch={batch_id}")
 
     writer = scans.writeStream.foreachBatch(rebuild).option("checkpointLocation", paths.checkpoint)

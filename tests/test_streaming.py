@@ -32,42 +32,42 @@ def _base():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_sensor_ingest_matches_batch_and_survives_restart(spark):
-    work = tempfile.mkdtemp(prefix="ingest-")
-    staged = os.path.join(work, "staged")
-    os.makedirs(staged)
-    files = _split_by_id(os.path.join(_base(), "sensor_readings.parquet"), staged, 6)
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-    paths = sensor_stream.IngestPaths(source, os.path.join(work, "accepted"), os.path.join(work, "quarantine"),
-                                      os.path.join(work, "ckpt"))
-    for half in (files[:3], files[3:]):
-        for f in half:
-            os.replace(f, os.path.join(source, os.path.basename(f)))
-        for q in sensor_stream.start_ingest(spark, paths, max_files_per_trigger=1):
-            q.awaitTermination()
-    batch = sensors.sensor_ingest_validation(spark, _base())
-    accepted = spark.read.parquet(paths.accepted)
-    quarantine = spark.read.parquet(paths.quarantine)
-    assert rows_of_spark(accepted) == rows_of_spark(batch.where("valid").drop("valid", "reason"))
-    assert rows_of_spark(quarantine) == rows_of_spark(batch.where("not valid").drop("valid"))
-
-
-def test_hourly_stats_stream_matches_batch_with_very_late_readings(spark):
-    """The oldest file arrives last, after a restart, and one file is delivered twice."""
-    work = tempfile.mkdtemp(prefix="hours-")
+def _late_and_repeated(spark, start, files_at_once=2):
+    """Run a sensor stream over four files, the oldest one last and one of them twice, with a restart."""
+    work = tempfile.mkdtemp(prefix="sensors-")
     staged, source = os.path.join(work, "staged"), os.path.join(work, "source")
     os.makedirs(staged)
     os.makedirs(source)
     files = _split_by_id(os.path.join(_base(), "sensor_readings.parquet"), staged, 4)
     shutil.copy(files[2], os.path.join(staged, "again.parquet"))
-    paths = sensor_stream.StatsPaths(source, os.path.join(work, "log"), os.path.join(work, "stats"), os.path.join(work, "ckpt"))
+    paths = sensor_stream.StreamPaths(source, *(os.path.join(work, name) for name in ("log", "result", "checkpoint")))
     for part in (files[1:], [os.path.join(staged, "again.parquet"), files[0]]):
         for f in part:
             os.replace(f, os.path.join(source, os.path.basename(f)))
-        sensor_stream.start_hourly_stats(spark, paths, max_files_per_trigger=2).awaitTermination()
-    streamed = sensor_stream.read_hourly_stats(spark, paths.stats)
-    assert rows_of_spark(streamed) == rows_of_spark(sensors.sensor_window_stats(spark, _base()))
+        start(spark, paths, max_files_per_trigger=files_at_once).awaitTermination()
+    return paths.result
+
+
+def test_ingest_keeps_every_reading_once(spark):
+    result = _late_and_repeated(spark, sensor_stream.start_ingest)
+    batch = sensors.sensor_ingest_validation(spark, _base())
+    assert rows_of_spark(sensor_stream.read_accepted(spark, result)) == rows_of_spark(batch.where("valid").drop("valid", "reason"))
+    assert rows_of_spark(sensor_stream.read_quarantine(spark, result)) == rows_of_spark(batch.where("not valid").drop("valid"))
+
+
+def test_hourly_stats_stream_matches_batch(spark):
+    result = _late_and_repeated(spark, sensor_stream.start_hourly_stats)
+    assert rows_of_spark(sensor_stream.read_hourly_stats(spark, result)) == rows_of_spark(sensors.sensor_window_stats(spark, _base()))
+
+
+def test_session_stream_matches_batch(spark):
+    result = _late_and_repeated(spark, sensor_stream.start_device_sessions)
+    assert rows_of_spark(sensor_stream.read_device_sessions(spark, result)) == rows_of_spark(sensors.device_sessions(spark, _base()))
+
+
+def test_latest_reading_stream_matches_batch(spark):
+    result = _late_and_repeated(spark, sensor_stream.start_latest_readings)
+    assert rows_of_spark(sensor_stream.read_latest_readings(spark, result)) == rows_of_spark(sensors.latest_reading_per_device(spark, _base()))
 
 
 def test_gate_stays_stream_matches_batch(spark):
