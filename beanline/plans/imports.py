@@ -1,4 +1,5 @@
-"""Imports of office sheets: the stock ledger as CSV texts and the cupping log of several tasters.
+"""Imports of office sheets: the stock ledger as CSV texts, the cupping log of several tasters, and
+moisture readings of drying batches.
 
 Each import keeps a word on everything it read: a record either becomes rows or is listed with the
 reason why not.
@@ -6,7 +7,7 @@ reason why not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanline.functions import blank_to_null, date_lit, parse_date_text, parse_number_text, strip_ws
@@ -116,3 +117,40 @@ def cupping_import_report(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = build_cupping_pairs(read_member(spark, base_dir, "sheets", "cupping_sheet"))
     count = lambda status: F.count_if(F.col("status") == status)
     return pairs.groupBy("sheet_id", "taster").agg(count("complete").alias("complete"), count("incomplete").alias("incomplete"), count("no date").alias("without_date"))
+
+
+READINGS_A_DAY = 2
+
+
+def build_drying_readings(moisture_sheet: DataFrame, moisture_readings: DataFrame, receiving: DataFrame) -> DataFrame:
+    """The readings of a sheet beside the stored ones, each with its ``status``: ``kept`` (stored), ``added``,
+    or ``rejected`` with a ``reason``. The kept and added rows are the next table of readings.
+
+    A sheet row has two cells for each day from ``date_in`` on; the later readable one of a day counts, and
+    of several rows for a batch the last. A batch keeps two readings a day: stored ones first, the newest of
+    them, then the sheet's."""
+    known = receiving.select(F.upper("batchNumber").alias("known"), "batchNumber").distinct()
+    typed = moisture_sheet.select("id", F.upper(strip_ws("batchNumber")).alias("typed"), parse_date_text(F.col("date_in"), "dmy").alias("first_day"), "readings")
+    rows = typed.join(known, F.col("typed") == F.col("known"), "left").withColumn("batchNumber", F.coalesce("batchNumber", "typed"))
+    flaw = F.when(F.col("known").isNull(), "unknown batch").when(F.col("first_day").isNull(), "no first day")
+    # Words such as REST and cells with 0 are no readings.
+    cells = (rows.where(flaw.isNull()).select("id", "batchNumber", "first_day", F.posexplode("readings").alias("cell", "text"))
+             .withColumn("moisture", F.replace(strip_ws("text"), F.lit(","), F.lit(".")).try_cast("double")).where("moisture > 0")
+             .withColumn("measurement_date", F.date_add("first_day", F.floor(F.col("cell") / 2).cast("int"))))
+    new = latest_per_key(cells, ["batchNumber", "measurement_date"], ["id", "cell"]).select(
+        "batchNumber", "measurement_date", "moisture", F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("bigint").alias("id"), F.col("id").alias("sheet_row"))
+    stored = moisture_readings.select("batchNumber", "measurement_date", "moisture", "created_at", "id", F.lit(None).cast("bigint").alias("sheet_row"))
+    order = Window.partitionBy("batchNumber", "measurement_date").orderBy(F.col("id").isNull(), F.desc("created_at"), F.desc("id"))
+    fits, sheet = F.row_number().over(order) <= READINGS_A_DAY, F.col("sheet_row").isNotNull()
+    reason = F.when(sheet & (F.col("moisture") > 100), "no percentage").when(~F.col("fits"), "day is full")
+    judged = stored.unionByName(new.where("moisture <= 100")).withColumn("fits", fits).unionByName(new.where("moisture > 100").withColumn("fits", F.lit(False)))
+    judged = judged.withColumn("reason", reason)
+    unread = rows.where(flaw.isNotNull()).select("batchNumber", F.col("id").alias("sheet_row"), flaw.alias("reason"))
+    status = F.when(F.col("reason").isNotNull(), "rejected").when(sheet, "added").otherwise("kept")
+    return judged.drop("fits").unionByName(unread, allowMissingColumns=True).withColumn("status", status)
+
+
+def drying_readings_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moisture readings after the import of the drying sheet, and what was rejected."""
+    return build_drying_readings(read_member(spark, base_dir, "sheets", "moisture_sheet"), read_member(spark, base_dir, "facility", "moisture_readings"),
+                                 read_table(spark, base_dir, "receiving"))

@@ -107,7 +107,7 @@ def build_split_grades(requests: DataFrame, dry_mill_events: DataFrame, preproce
     """Every request to store a dry-milled batch by grade, with ``status``, ``reason`` and the ``lots`` it
     makes: id, grade, lot and reference number, weight and numbered bags. Grades without bags are passed over."""
     milled = dry_mill_events.groupBy(F.upper("batchNumber").alias("milled")).agg(F.min("batchNumber").alias("batch"))
-    kinds = preprocessing.select(F.upper("batchNumber").alias("processed"), F.lower(strip_ws("processingType")).alias("kind")).distinct()
+    kinds = preprocessing.select(F.upper("batchNumber").alias("processed"), strip_ws("processingType").alias("way")).groupBy("processed", F.lower("way").alias("kind")).agg(F.min("way").alias("way"))
     bagged = F.filter(F.coalesce("grades", F.array().cast(requests.schema["grades"].dataType)), lambda g: F.size(F.coalesce(g["bagWeights"], F.array().cast("array<double>"))) > 0)
     asked = (requests.select("id", "requested_at", strip_ws("batchNumber").alias("batchNumber"), strip_ws("processingType").alias("processingType"), bagged.alias("grades"))
              .join(milled, F.upper("batchNumber") == F.col("milled"), "left")
@@ -119,7 +119,7 @@ def build_split_grades(requests: DataFrame, dry_mill_events: DataFrame, preproce
     lot = lambda g: F.struct(F.concat_ws("-", "batchNumber", F.replace(g["grade"], F.lit(" "), F.lit("-"))).alias("lot"), g["grade"].alias("grade"), strip_ws(g["lotNumber"]).alias("lotNumber"),
                              blank_to_null(g["referenceNumber"]).alias("referenceNumber"), F.round(F.aggregate(g["bagWeights"], F.lit(0.0), lambda t, w: t + w), 2).alias("weight"),
                              F.transform(g["bagWeights"], lambda w, k: F.struct((k + 1).alias("bagNumber"), w.alias("weight"))).alias("bags"))
-    asked = asked.withColumn("batchNumber", F.coalesce("batch", "batchNumber"))  # as the mill writes it
+    asked = asked.withColumns({"batchNumber": F.coalesce("batch", "batchNumber"), "processingType": F.coalesce("way", "processingType")})  # as the tables write them
     return asked.select("id", "requested_at", "batchNumber", "processingType", F.when(reason.isNull(), "applied").otherwise("rejected").alias("status"), reason.alias("reason"),
                         F.when(reason.isNull(), F.transform("grades", lot)).alias("lots"))
 

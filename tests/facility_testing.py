@@ -13,7 +13,7 @@ import pandas as pd
 from beanline.session import build_session
 
 TABLES = ["farmers", "receiving", "cherry_qc", "preprocessing", "weight_measurements", "gate_scans",
-          "sensor_readings", "dry_mill_events", "green_stock", "green_qc", "batch_merges", "ledger_moves", "facility"]
+          "sensor_readings", "dry_mill_events", "green_stock", "green_qc", "batch_merges", "ledger_moves", "facility", "trade"]
 
 
 def data_root() -> str:

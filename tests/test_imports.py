@@ -81,3 +81,25 @@ def test_cupping_pairs_of_the_tables(spark, table_dir):
                         expected["complete" if (cells[k] or "").strip() and (cells[k + 1] or "").strip() else "incomplete"] += 1
     report = imports.cupping_import_report(spark, table_dir).agg(F.sum("complete"), F.sum("incomplete"), F.sum("without_date")).first()
     assert (report[0] + report[2], report[1]) == (expected["complete"], expected["incomplete"])
+
+
+def test_a_day_holds_two_readings(spark):
+    day = lambda n: dt.date(2026, 3, n)
+    at = lambda n: dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
+    sheet = [(1, " b1", "1/3/2026", ["50", "49,5", "REST", "0", "40", None, "39"]), (2, "B1", "1/3/26", [None, "48"]), (3, "b2", None, ["30"]), (4, "zz", "1/3/2026", ["30"]), (5, "b2", "2026-03-01", ["130", "x"])]
+    stored = [(1, "b1", 45.0, day(1), at(1)), (2, "b1", 41.0, day(3), at(3)), (3, "b1", 42.0, day(3), at(4)), (4, "b1", 43.0, day(3), at(2)), (5, "b2", None, day(1), at(1))]
+    received = spark.createDataFrame([("b1",), ("b1",), ("b2",)], "batchNumber STRING")
+    got = imports.build_drying_readings(spark.createDataFrame(sheet, "id BIGINT, batchNumber STRING, date_in STRING, readings ARRAY<STRING>"),
+                                        spark.createDataFrame(stored, "id BIGINT, batchNumber STRING, moisture DOUBLE, measurement_date DATE, created_at TIMESTAMP"), received)
+    assert {(r.id, r.sheet_row, r.batchNumber, r.measurement_date and r.measurement_date.day, r.moisture, r.status, r.reason) for r in got.collect()} == {
+        (1, None, "b1", 1, 45.0, "kept", None), (None, 2, "b1", 1, 48.0, "added", None), (2, None, "b1", 3, 41.0, "kept", None), (3, None, "b1", 3, 42.0, "kept", None),
+        (4, None, "b1", 3, 43.0, "rejected", "day is full"), (None, 1, "b1", 3, 40.0, "rejected", "day is full"), (None, 1, "b1", 4, 39.0, "added", None), (5, None, "b2", 1, None, "kept", None),
+        (None, 3, "b2", None, None, "rejected", "no first day"), (None, 4, "ZZ", None, None, "rejected", "unknown batch"), (None, 5, "b2", 1, 130.0, "rejected", "no percentage")}
+
+
+def test_readings_of_the_tables(spark, table_dir):
+    got = imports.drying_readings_import(spark, table_dir)
+    most = got.where("status != 'rejected'").groupBy("batchNumber", "measurement_date").count().agg(F.max("count")).first()[0]
+    assert most == 2 and got.where("id IS NOT NULL").count() == read_member(spark, table_dir, "facility", "moisture_readings").count()
+    rows = {r.id for r in read_member(spark, table_dir, "sheets", "moisture_sheet").collect()}
+    assert got.where("status = 'added'").count() > 0 and {r.sheet_row for r in got.where("sheet_row IS NOT NULL").collect()} <= rows

@@ -73,7 +73,7 @@ def test_grades(spark):
     assert {r.id: r.reason for r in got.collect()} == {1: None, 2: None, 3: "batch not processed this way", 4: "not in the dry mill", 5: "no bags", 6: "unknown grade", 7: "no lot number", 8: "weight not positive", 9: "no bags"}
     first = got.where("id = 1").first().lots
     assert [(l.lot, l.weight, [tuple(b) for b in l.bags]) for l in first] == [("a-Grade-1", 5.5, [(1, 2.0), (2, 3.5)])]
-    assert [(r.lot, r.weight) for r in splits.stored_grades(got).where("lower(processingType) = 'washed'").collect()] == [("a-Grade-1", 9.0)]
+    assert [(r.lot, r.weight) for r in splits.stored_grades(got).collect()] == [("a-Grade-1", 9.0)]
 
 
 def test_every_grade_request_of_the_tables_has_an_outcome(spark, table_dir):
