@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,12 +205,25 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _keeper(model: LanguageModel):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["row"]
+            texts = pc.if_else(batch["letters"], pc.struct_field(rows, "text"), None)
+            # A text without letters has no bytes here, so its scores are 0.
+            known = [model.documents(data, bounds).max(axis=1) >= LEAST_SCORE for _, data, bounds in row_slices(texts)]
+            yield pa.RecordBatch.from_arrays([rows.filter(pa.array(np.concatenate(known)))] if known else [rows], names=["row"])
+
+    return keep
+
+
 def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The rows of ``docs`` whose language the model knows with a score of :data:`LEAST_SCORE`,
-    with all their columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # so that no column name can clash
-    scored = predict_language(rows, model, ["row"])
-    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    with all their columns. Without a model there are none."""
+    if model is None:
+        return docs.limit(0)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    return rows.mapInArrow(_keeper(model), rows.select("row").schema).select("row.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ def test_language_of_held_out_documents(spark):
     got = {r.doc_id: r for r in language_id.predict_language(odd, model, ["doc_id"]).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and 0 < got[4].score <= 1
     assert language_id.identified(odd, model).columns == odd.columns
+    both = docs.select("doc_id", "text", F.lit("x").alias("row"), F.lit(1).alias("letters")).unionByName(odd.select("doc_id", "text"), allowMissingColumns=True)
+    known = language_id.predict_language(both, model, ["doc_id"]).where((F.col("lang_pred") != "und") & (F.col("score") >= language_id.LEAST_SCORE))
+    assert sorted(r.doc_id for r in language_id.identified(both, model).collect()) == sorted(r.doc_id for r in known.collect())
+    assert language_id.identified(both.limit(0), model).count() == language_id.identified(both, None).count() == 0
     assert language_id.train_language_model(docs.limit(0)) is None
 
 
