@@ -5,7 +5,7 @@ the ``documents`` (or ``embeddings``) table of a folder:
 
 * ``language_id``      - language of a text from a recurrent network over its bytes.
 * ``near_duplicates``  - near-equal documents by b-bit MinHash.
-* ``repeated_passages``- passages that occur in several documents, by partitioned suffix trees.
+* ``repeated_passages``- passages that occur in several documents, by sorted window hashes.
 * ``personal_data``    - e-mail, IP, card and phone numbers by patterns and a skip-chain CRF.
 * ``quality_rules``    - text quality ratios and verdicts in one projection.
 * ``licence_notices``  - licence notices by word-bigram similarity to templates.
