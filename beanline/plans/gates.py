@@ -4,8 +4,7 @@ board and the pending-drying list.
 
 Stays are built per batch and station. A batch passes each gate a handful of times, so these
 partitions stay small; scans whose tag resolves to no batch never enter them. Tag resolution is an
-as-of lookup over a tag's whole history and uses the bucketed scan, because a reused tag can
-collect any number of scans over the years.
+as-of lookup over a tag's history, in one window per tag.
 """
 
 from __future__ import annotations
