@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beanline.functions.core import LOCAL_OFFSET_HOURS
+
 # Leading decimal number: optional sign, digits, optional fraction, after leading white space.
 LEADING_NUMBER = r"^\s*([+-]?\d+(\.\d+)?)"
 
@@ -64,6 +66,19 @@ def parse_date_text(text: Column, order: str) -> Column:
             .when(s.rlike(_NAMED), named).when(s.rlike(_SERIAL), serial))
 
 
+_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?)?(Z?)$"
+
+
+def parse_local_datetime(text: Column) -> Column:
+    """Instant of a date and time typed in the facility's local time, or in UTC with a ``Z`` behind it;
+    seconds or the whole time may be missing (then 0). Null when unreadable or no real date."""
+    s = F.regexp_replace(text, r"^\s+|\s+$", "")
+    part = lambda n, default: F.coalesce(F.nullif(F.regexp_extract(s, _DATE_TIME, n), F.lit("")), F.lit(default))
+    zone = F.when(part(4, "") == "Z", "+00:00").otherwise(f"+{LOCAL_OFFSET_HOURS:02d}:00")
+    full = F.concat(part(1, ""), F.lit(" "), part(2, "00:00"), part(3, ":00"), zone)
+    return F.when(s.rlike(_DATE_TIME), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ssxxx")))
+
+
 NUMBER_KINDS = ("decimal_comma", "thousands", "rupiah", "minutes", "temperature")
 
 
@@ -73,7 +88,7 @@ def parse_number_text(text: Column, kind: str) -> Column:
     * ``decimal_comma``: '1.234,5' or '12,5' (dots group thousands, comma is the decimal mark)
     * ``thousands``: '1,234.5' (commas group thousands)
     * ``rupiah``: 'Rp1.234,50' or 'Rp 1.234' (currency mark, then decimal_comma)
-    * ``temperature``: '195.5' or '195,5', also with a time behind it ('195.5 / 9:40')
+    * ``temperature``: '195.5' or '195,5', also with a time behind it ('195.5 / 9:40', '195.5, 9:40')
     * ``minutes``: 'mm:ss' as minutes (12:30 is 12.5), or a plain number of minutes
     """
     s = F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -84,7 +99,8 @@ def parse_number_text(text: Column, kind: str) -> Column:
     if kind == "rupiah":
         return parse_number_text(F.regexp_replace(s, r"^(?i)rp\.?\s*", ""), "decimal_comma")
     if kind == "temperature":
-        return F.regexp_replace(F.regexp_extract(s, r"^(\d+(?:[.,]\d+)?)(?![\d:.,])", 1), ",", ".").try_cast("double")
+        number = r"^(\d+(?:[.,]\d+)?)(?![\d:.]|,(?!\s*\d+:))"
+        return F.regexp_replace(F.regexp_extract(s, number, 1), ",", ".").try_cast("double")
     if kind == "minutes":
         mmss = r"^(\d+):([0-5]\d)$"
         return (F.when(s.rlike(mmss), F.regexp_extract(s, mmss, 1).cast("double")

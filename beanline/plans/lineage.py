@@ -136,14 +136,20 @@ def merge_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_merge_rollup(read_table(spark, base_dir, "batch_merges"), read_table(spark, base_dir, "receiving"))
 
 
-def build_lot_provenance(green_stock: DataFrame, edges: DataFrame, closure: DataFrame, receiving: DataFrame) -> DataFrame:
+def parent_origins(green_stock: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """(parentBatchNumber, origin): the batches at the start of all merges that led to each parent batch
+    of a stored lot; a parent that was never merged is its own origin."""
     merged = edges.select(F.col("child").alias("parentBatchNumber")).distinct()
     of_merged = (closure.select(F.col("descendant").alias("parentBatchNumber"), F.col("ancestor").alias("origin"))
                  .join(merged.withColumnRenamed("parentBatchNumber", "origin"), "origin", "left_anti")
                  .select("parentBatchNumber", "origin"))
     parents = green_stock.where("parentBatchNumber IS NOT NULL").select("parentBatchNumber").distinct()
     unmerged = parents.join(merged, "parentBatchNumber", "left_anti").withColumn("origin", F.col("parentBatchNumber"))
-    origins = of_merged.join(parents, "parentBatchNumber", "left_semi").union(unmerged)
+    return of_merged.join(parents, "parentBatchNumber", "left_semi").union(unmerged)
+
+
+def build_lot_provenance(green_stock: DataFrame, edges: DataFrame, closure: DataFrame, receiving: DataFrame) -> DataFrame:
+    origins = parent_origins(green_stock, edges, closure)
     batches = distinct_batches(receiving).select(F.col("batchNumber").alias("origin"), "farmerID", nonneg_weight("weight").alias("w"))
     total = F.sum("delivered").over(Window.partitionBy("parentBatchNumber"))
     farmers = (origins.join(batches, "origin").groupBy("parentBatchNumber", "farmerID")

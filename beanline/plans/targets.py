@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanline.functions import blank_to_null, coffee_type, date_lit, local_date, nonneg_weight, round_half_up, strip_ws
+from beanline.operators import latest_per_key
 from beanline.plans.common import typed_batches
 from beanline.sources import read_member, read_table
 
@@ -105,3 +106,34 @@ def target_attainment(spark: SparkSession, base_dir: str, start: str = "2026-01-
     Metrics other than produced weight have no achievement here."""
     return build_target_attainment(read_member(spark, base_dir, "facility", "target_metrics"),
                                    read_table(spark, base_dir, "green_stock"), start, end)
+
+
+LOT_CHERRY_PER_GREEN = 5.0  # kg of cherries that lots are planned with for one kg of green beans
+
+
+def build_lot_targets(lot_goals: DataFrame, preprocessing: DataFrame, weight_measurements: DataFrame, green_stock: DataFrame) -> DataFrame:
+    """One row per lot with a goal (the newest, if it has several): cherries processed into it, their weight
+    at drying, green beans stored and still to be expected, each against the goal. A batch that went into
+    several lots counts for each by its share of the processed weight, so nothing counts twice."""
+    parts = (preprocessing.groupBy("batchNumber", blank_to_null("lotNumber").alias("lotNumber"))
+             .agg(F.sum(nonneg_weight("weightProcessed")).alias("cherry")))
+    per_batch = preprocessing.groupBy("batchNumber").agg(F.sum(nonneg_weight("weightProcessed")).alias("processed"))
+    drying = (latest_per_key(weight_measurements.where("stage = 'drying'"), ["batchNumber", "bagNumber", "measurement_date"], ["created_at", "id"])
+              .groupBy("batchNumber", "measurement_date").agg(F.sum(nonneg_weight("weight")).alias("dried"))
+              .groupBy("batchNumber").agg(F.max_by("dried", "measurement_date").alias("dried")))
+    stored = green_stock.groupBy(F.col("parentBatchNumber").alias("batchNumber")).agg(F.sum(nonneg_weight("weight")).alias("stored"))
+    share = F.when(F.col("processed") > 0, F.col("cherry") / F.col("processed")).otherwise(0.0)
+    lots = (parts.where("lotNumber IS NOT NULL").join(per_batch, "batchNumber").join(drying, "batchNumber", "left").join(stored, "batchNumber", "left")
+            .groupBy("lotNumber").agg(F.sum("cherry").alias("cherry"), F.sum(share * F.coalesce("dried", F.lit(0.0))).alias("dried"),
+                                      F.sum(share * F.coalesce("stored", F.lit(0.0))).alias("stored")))
+    goals = latest_per_key(lot_goals.withColumn("lotNumber", strip_ws("lotNumber")), ["lotNumber"], ["id"])
+    rows = goals.join(lots, "lotNumber", "left").fillna(0.0, ["cherry", "dried", "stored"])
+    forecast = F.floor(F.col("cherry") / LOT_CHERRY_PER_GREEN).cast("double")
+    return rows.select("lotNumber", "cherryTarget", F.col("cherry").alias("cherry_weight"), (F.col("cherry") - F.col("cherryTarget")).alias("cherry_gap"),
+                       F.col("dried").alias("drying_weight"), "greenTarget", forecast.alias("green_forecast"), (forecast - F.col("greenTarget")).alias("forecast_gap"),
+                       F.col("stored").alias("green_weight"), (F.col("stored") - F.col("greenTarget")).alias("green_gap"))
+
+
+def lot_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goals of all planned lots against what was processed, dried and stored."""
+    return build_lot_targets(read_member(spark, base_dir, "facility", "lot_goals"), *(read_table(spark, base_dir, t) for t in ("preprocessing", "weight_measurements", "green_stock")))

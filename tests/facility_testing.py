@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 
 from beanline.session import build_session
+from beanline.sources import SCHEMAS
 
 TABLES = ["farmers", "receiving", "cherry_qc", "preprocessing", "weight_measurements", "gate_scans",
           "sensor_readings", "dry_mill_events", "green_stock", "green_qc", "batch_merges", "ledger_moves", "facility", "trade"]
@@ -32,6 +33,18 @@ def make_session():
     return session
 
 
+def rows(spark, table, *values):
+    """A DataFrame like ``table`` of dicts; columns that a dict leaves out are null."""
+    kind = spark.createDataFrame([], SCHEMAS[table]).schema
+    return spark.createDataFrame([tuple(v.get(c) for c in kind.names) for v in values], kind)
+
+
+def member(spark, table, name, *values):
+    """The same for one of the small tables that share the file of ``table``."""
+    kind = spark.createDataFrame([], SCHEMAS[table]).schema[name].dataType
+    return spark.createDataFrame([tuple(v.get(c) for c in kind.names) for v in values], kind)
+
+
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
