@@ -10,10 +10,10 @@ evaluated inside each row, which keeps them in generated code with no Python on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beanline.functions import coffee_type, nonneg_weight, round_half_up
+from beanline.functions import blank_to_null, coffee_type, nonneg_weight, round_half_up
 from beanline.plans.common import distinct_batches
 from beanline.sources import read_table
 
@@ -246,75 +246,53 @@ def batch_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # cherry_to_product_flow
 
-CHERRY_NODE = "Cherry received"
-UNPROCESSED_NODE = "Unprocessed"
-OVER_PROCESSED_NODE = "Over-processed"
-GREEN_NODE = "Green stored"
-PROCESSING_LOSS_NODE = "Processing loss"
+CHERRY_NODE = "Cherries"
+PROCESSED_NODE = "Processed cherries"
+UNPROCESSED_NODE = "Unprocessed cherries"
+FINISHED_NODE = "Finished green beans"
+LOSS_NODE = "Processing loss and unfinished"
 UNSPECIFIED = "Unspecified"
 
 
 def build_cherry_to_product_flow(receiving: DataFrame, preprocessing: DataFrame, green_stock: DataFrame) -> DataFrame:
-    """Flow of received cherry to products, as (from_node, to_node, value) links from nine branches:
-
-    1. cherry received -> producer (received weight of the producer's batches)
-    2. producer -> quality (processed weight)
-    3. producer -> unprocessed (received less processed, when positive)
-    4. producer -> over-processed (processed beyond what was received, when positive)
-    5. quality -> product line (processed weight)
-    6. product line -> coffee type of the batch (processed weight)
-    7. coffee type -> green stored (weight of stored lots of received batches)
-    8. coffee type -> processing loss (processed less stored, when positive)
-    9. green stored -> grade (stored weight per grade)
-
-    Node names carry their level ('Producer: X', 'Quality: Q', 'Line: L', 'Type: T', 'Grade: G');
-    missing labels show as 'Unspecified'. Equal links are summed, rounded to 2 decimals, and
-    non-positive links dropped. Processing only counts rows of received batches.
-    """
-    def label(prefix: str, c: F.Column) -> F.Column:
-        return F.concat(F.lit(prefix), F.coalesce(F.when(F.trim(c) != "", c), F.lit(UNSPECIFIED)))
-
-    batches = distinct_batches(receiving).select(
-        "batchNumber", label("Producer: ", F.col("producer")).alias("producer"),
-        label("Type: ", coffee_type("type")).alias("ctype"), nonneg_weight("weight").alias("w"))
-    processed = (preprocessing.select("batchNumber", label("Producer: ", F.col("producer")).alias("pproducer"),
-                                      label("Quality: ", F.col("quality")).alias("quality"),
-                                      label("Line: ", F.col("productLine")).alias("line"),
-                                      F.coalesce("weightProcessed", F.lit(0.0)).alias("wp"))
-                 .join(batches.select("batchNumber", "ctype"), "batchNumber"))
-    stored = (green_stock.join(batches.select(F.col("batchNumber").alias("parentBatchNumber")), "parentBatchNumber", "left_semi")
-              .select(label("Type: ", coffee_type("type")).alias("ctype"), label("Grade: ", F.col("quality")).alias("grade"),
-                      F.coalesce("weight", F.lit(0.0)).alias("gw")))
-    received_by_producer = batches.groupBy("producer").agg(F.sum("w").alias("r"))
-    processed_by_producer = processed.groupBy(F.col("pproducer").alias("producer")).agg(F.sum("wp").alias("p"))
-    balance = received_by_producer.join(processed_by_producer, "producer", "full").fillna(0.0, subset=["r", "p"])
-    processed_by_type = processed.groupBy("ctype").agg(F.sum("wp").alias("p"))
-    stored_by_type = stored.groupBy("ctype").agg(F.sum("gw").alias("s"))
-    type_balance = processed_by_type.join(stored_by_type, "ctype", "full").fillna(0.0, subset=["p", "s"])
-
-    def links(df: DataFrame, frm: F.Column, to: F.Column, value: F.Column) -> DataFrame:
-        return df.select(frm.alias("from_node"), to.alias("to_node"), value.cast("double").alias("value"))
-
-    branches = [
-        links(batches, F.lit(CHERRY_NODE), F.col("producer"), F.col("w")),
-        links(processed, F.col("pproducer"), F.col("quality"), F.col("wp")),
-        links(balance, F.col("producer"), F.lit(UNPROCESSED_NODE), F.col("r") - F.col("p")),
-        links(balance, F.col("producer"), F.lit(OVER_PROCESSED_NODE), F.col("p") - F.col("r")),
-        links(processed, F.col("quality"), F.col("line"), F.col("wp")),
-        links(processed, F.col("line"), F.col("ctype"), F.col("wp")),
-        links(stored, F.col("ctype"), F.lit(GREEN_NODE), F.col("gw")),
-        links(type_balance, F.col("ctype"), F.lit(PROCESSING_LOSS_NODE), F.col("p") - F.col("s")),
-        links(stored, F.lit(GREEN_NODE), F.col("grade"), F.col("gw")),
-    ]
-    union = branches[0]
-    for b in branches[1:]:
-        union = union.unionByName(b)
-    return _sum_links(union)
+    """Where the cherries of each coffee type went, as links (type, from_node, to_node, value):
+
+    * cherries -> processed and unprocessed cherries (unmerged cherry deliveries)
+    * processed cherries -> finished green beans, and what was lost or is not finished yet
+    * finished green beans -> producer -> quality -> product line -> processing type
+
+    Where no cherries are left unprocessed, finished green beans count as processed cherries too, since they
+    can come from earlier deliveries. Deliveries and stored lots are each summed once; a difference is the sum
+    of signed links from both. Names carry their level ('Line: Micro Lot'), missing ones show as 'Unspecified';
+    values are rounded to 2 decimals and links without a positive value dropped."""
+    def label(prefix: str, name: str) -> F.Column:
+        return F.concat(F.lit(f"{prefix}: "), F.coalesce(blank_to_null(name), F.lit(UNSPECIFIED))).alias(name)
+
+    def link(from_node, to_node, value) -> F.Column:
+        return F.struct(from_node.alias("from_node"), to_node.alias("to_node"), value.cast("double").alias("value"))
+
+    cherries, processed, unprocessed, finished, loss = (F.lit(n) for n in (CHERRY_NODE, PROCESSED_NODE, UNPROCESSED_NODE, FINISHED_NODE, LOSS_NODE))
+    done = preprocessing.groupBy("batchNumber").agg(F.sum(nonneg_weight("weightProcessed")).alias("p"))
+    deliveries = (distinct_batches(receiving).where(~F.coalesce("merged", F.lit(False)) & (F.lower(F.trim("commodityType")) == "cherry"))
+                  .join(done, "batchNumber", "left").groupBy(coffee_type("type").alias("type"))
+                  .agg(F.sum(nonneg_weight("weight")).alias("r"), F.coalesce(F.sum("p"), F.lit(0.0)).alias("p")))
+    r, p, w = F.col("r"), F.col("p"), F.col("w")
+    of_deliveries = deliveries.select("type", F.inline(F.array(link(cherries, processed, p), link(cherries, unprocessed, r - p), link(processed, loss, p))))
+    levels = [("Producer", "producer"), ("Quality", "quality"), ("Line", "productLine"), ("Processing", "processingType")]
+    lots = green_stock.groupBy(coffee_type("type").alias("type"), *[label(*level) for level in levels]).agg(F.sum(nonneg_weight("weight")).alias("w"))
+    path = [finished, *[F.col(name) for _, name in levels]]
+    of_lots = lots.select("type", F.inline(F.array(link(cherries, processed, F.lit(0.0)), link(processed, finished, w), link(processed, loss, -w),
+                                                   *[link(a, b, w) for a, b in zip(path, path[1:])])))
+    summed = of_deliveries.union(of_lots).groupBy("type", "from_node", "to_node").agg(round_half_up(F.sum("value"), 2).alias("value"))
+    of_type = lambda node: F.coalesce(F.sum(F.when(F.col("to_node") == node, F.col("value"))).over(Window.partitionBy("type")), F.lit(0.0))  # a few dozen links
+    value = F.when((F.col("to_node") == processed) & (F.col("left") == 0), F.col("value") + F.col("made")).otherwise(F.col("value"))
+    return (summed.withColumn("left", of_type(unprocessed)).withColumn("made", of_type(finished))
+            .select("type", "from_node", "to_node", value.alias("value")).where("value > 0"))
 
 
 def cherry_to_product_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cherry-to-product flow links: producers, qualities, product lines, coffee types, unprocessed
-    and over-processed weight, processing loss and stored grades."""
+    """Flow from cherries to products: processed, unprocessed, lost, and finished by producer, quality,
+    product line and processing type."""
     return build_cherry_to_product_flow(read_table(spark, base_dir, "receiving"),
                                         read_table(spark, base_dir, "preprocessing"),
                                         read_table(spark, base_dir, "green_stock"))
