@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from beanline.llm import licence_notices, licence_texts, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_store
+from beanline.llm import licence_notices, licence_texts, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_store, tokens
 from beanline.llm.tokens import default_tokenizer, encoder
 from beanline.sources import intermediate_folder
 
@@ -156,10 +156,21 @@ def test_licence_notices_across_lines_and_inside_sentences(spark):
 
 def test_encoder_equals_whole_texts():
     whole = Tokenizer.from_file(default_tokenizer())
-    for text in [t or "" for t in TEXTS] + ["it's IT'S o'll .'s ''s", "ΣΑΣ İx ²½", "a<|endoftext|>b"]:
+    for text in [t or "" for t in TEXTS] + ["it's IT'S o'll .'s ''s", "ΣΑΣ İx ²½", "a<|endoftext|>b", "“It's” IT'S, Été×2 ſ Kg ÿŸ e\u0301t\u00e9 a\x00B\x7f C'RE"]:
         assert encoder(default_tokenizer())(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_encoder_looks_pieces_up_whatever_surrounds_them(monkeypatch):
+    encoded = []
+    missing = tokens._Remembered.__missing__
+    monkeypatch.setattr(tokens._Remembered, "__missing__", lambda self, key: encoded.append(key) or missing(self, key))
+    encode = tokens.Encoder(default_tokenizer())
+    encode("mill Mill, (mill) MILL's, mill's")
+    assert sorted(encoded) == ["'s", "(", ")", ",", "mill"]
+    encode("“Mill” Mill, mill")  # only the word in curly quotes is new
+    assert encoded[5:] == ["“Mill”", "Mill"]
+
+
 def test_token_store_round_trip(docs, odd, spark):
     folder = intermediate_folder(spark, "store-test")
     token_store.write_store(odd, folder, default_tokenizer())
